@@ -1,0 +1,61 @@
+"""Compare a Spark result with the same result computed by DuckDB SQL."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ("feed_messages", "push_payloads", "light_responses", "thermo_objects", "wards",
+          "room_readings", "occupancy_samples", "events")
+
+
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` with each table of ``data_dir`` registered as a view of its name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    return list(rel.columns), rel.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return float(f"{v:.10g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.10g}")
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalised(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in rows)
+
+
+def compare(df, sql: str, data_dir: str) -> tuple[Counter, Counter]:
+    """(rows only Spark gave, rows only DuckDB gave); both empty when equal."""
+    cols, expected = duckdb_rows(sql, data_dir)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    got = normalised(df.collect())
+    want = normalised(expected)
+    return got - want, want - got

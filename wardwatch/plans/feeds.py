@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import parse_wire_time, seconds_between
-from wardwatch.operators import align
+from wardwatch.functions.values import fahrenheit_to_celsius, ward_name
+from wardwatch.operators import align, recency
 from wardwatch.operators.decode import decode_records, is_json_object, json_text, stored_form
 from wardwatch.operators.validation import allowlist_check, classify_records
 from wardwatch.schemas import FEEDS, JOIN_KEYS, MEASURES, READING_COLUMNS
@@ -165,3 +166,19 @@ def daily_active_rooms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.to_date(parse_wire_time("timestamp"))
     rows = decoded.select("topic", day.alias("day"), "room_id").where(F.col("room_id").isNotNull() & F.col("day").isNotNull())
     return rows.groupBy("topic", "day").agg(F.approx_count_distinct("room_id", 0.01).cast("double").alias("rooms_estimate"))
+
+
+def latest_ward_readings_celsius(records: DataFrame) -> DataFrame:
+    """The latest complete reading of each room, under its ward name, in Celsius.
+
+    ``records`` are topic records (topic, msg_value).  The four feeds are
+    decoded and inner-joined, so a reading counts only when all four sensors
+    delivered it; the newest one per room is kept, the room id is mapped to
+    its ward name (home rooms by the default mapping, others unchanged) and
+    the temperature converted from Fahrenheit.
+    """
+    merged = align.merge_feeds(records, how="inner")
+    timed = merged.withColumn("ts", parse_wire_time("timestamp")).withColumn(recency.TIME, F.col("ts"))
+    latest = recency.latest_per_room(timed, ["ts", "room_id", "timestamp", *MEASURES])
+    return latest.select("ts", ward_name("room_id").alias("room_id"), *[m for m in MEASURES if m != "temperature"],
+                         fahrenheit_to_celsius("temperature").alias("temperature"))
