@@ -47,17 +47,18 @@ def decode_records(df: DataFrame, value_col: str = "msg_value", topic_col: str =
 
     The value is parsed once against the union of all feed fields; a column
     is then kept only for topics whose messages carry it.  Returns ``keep``
-    plus timestamp, room_id and the five measures (double).
+    plus timestamp, room_id and the five measures (double).  A value that is
+    not one JSON object (truncated, an array, a bare string, empty) parses to
+    nulls in every field, so no separate validity check is needed here.
     """
-    text = json_text(value_col)
-    parsed = F.from_json(text, _union_schema(feeds))
-    obj = is_json_object(text)
+    keep = list(keep)
+    parsed = df.select(*dict.fromkeys(keep + [topic_col]), F.from_json(json_text(value_col), _union_schema(feeds)).alias("_json"))
     topic = F.col(topic_col)
     out = []
     for name in DECODED_COLUMNS:
         owners = [s.topic for s in feeds if name in dict(s.fields)]
-        out.append(F.when(obj & topic.isin(owners), parsed[name]).alias(name))
-    return df.select(*keep, *out)
+        out.append(F.when(topic.isin(owners), F.col(f"_json.{name}")).alias(name))
+    return parsed.select(*keep, *out)
 
 
 def decode_feed(df: DataFrame, spec: FeedSpec, value_col: str = "msg_value", topic_col: str = "topic", keep: Iterable[str] = ()) -> DataFrame:
@@ -66,11 +67,10 @@ def decode_feed(df: DataFrame, spec: FeedSpec, value_col: str = "msg_value", top
     The topic filter reaches the scan, so on a topic-partitioned archive only
     that topic's files are read.
     """
-    text = json_text(value_col)
-    parsed = F.from_json(text, spec.schema())
-    obj = is_json_object(text)
+    keep = list(keep)
     sub = df.where(F.col(topic_col) == spec.topic)
-    return sub.select(*keep, *[F.when(obj, parsed[n]).alias(n) for n, _ in spec.fields])
+    parsed = sub.select(*keep, F.from_json(json_text(value_col), spec.schema()).alias("_json"))
+    return parsed.select(*keep, *[F.col(f"_json.{n}").alias(n) for n, _ in spec.fields])
 
 
 def stored_form(df: DataFrame, measures: Iterable[str] = MEASURES, decimal_type: str = MEASURE_TYPE) -> DataFrame:

@@ -25,8 +25,9 @@ FOREST_PARAMS = {
     "impurity": "gini",
     "bootstrap": True,
     "featureSubsetStrategy": "2",
-    "maxDepth": 16,
-    "maxBins": 64,
+    "maxDepth": 12,
+    "maxBins": 32,
+    "maxMemoryInMB": 1024,
     "seed": 42,
 }
 
@@ -66,6 +67,11 @@ def forest_pipeline(features: Sequence[str] = FEATURES, label_col: str = "label"
 def fit_forest(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, **params) -> PipelineModel:
     """Fit the occupancy forest; the training input is persisted while fitting."""
     data = train.select(*[F.col(c).cast("double") for c in features], F.col(label).cast("double").alias("label"))
+    # Tree statistics are aggregated per partition; a small input read from
+    # one file would otherwise train on one core.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return forest_pipeline(features, **params).fit(data)

@@ -20,7 +20,7 @@ from wardwatch.operators.decode import decode_records, is_json_object, json_text
 from wardwatch.operators.validation import allowlist_check, classify_records
 from wardwatch.schemas import FEEDS, JOIN_KEYS, MEASURES, READING_COLUMNS
 from wardwatch.session import run_dir
-from wardwatch.sinks.tables import publish_version, write_rejects
+from wardwatch.sinks.tables import publish_version, write_and_read, write_rejects
 from wardwatch.sources.tables import read_table
 
 
@@ -39,9 +39,9 @@ def room_allowlist_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Disallowed records also go to a reject table with their error text.
     """
     checked = allowlist_check(decode_records(messages(spark, data_dir)), read_table(spark, data_dir, "wards"))
-    out = checked.select("record_id", "room_id", "allowed", "error").persist(StorageLevel.MEMORY_AND_DISK)
-    write_rejects(out.where(~F.col("allowed")).select("record_id", "room_id", F.col("error").alias("reason")),
-                  os.path.join(run_dir(spark, "room_allowlist_check"), "rejects"))
+    root = run_dir(spark, "room_allowlist_check")
+    out = write_and_read(checked.select("record_id", "room_id", "allowed", "error"), os.path.join(root, "checked"))
+    write_rejects(out.where(~F.col("allowed")).select("record_id", "room_id", F.col("error").alias("reason")), os.path.join(root, "rejects"))
     return out
 
 
@@ -52,9 +52,10 @@ def conform_reading_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     msgs = messages(spark, data_dir)
     objects = msgs.where(is_json_object(json_text("msg_value")))
-    conformed = stored_form(decode_records(objects)).persist(StorageLevel.MEMORY_AND_DISK)
+    root = run_dir(spark, "conform_reading_types")
+    conformed = write_and_read(stored_form(decode_records(objects)), os.path.join(root, "conformed"))
     write_rejects(conformed.where(F.col("reject_reason").isNotNull()).select("record_id", F.col("reject_reason").alias("reason")),
-                  os.path.join(run_dir(spark, "conform_reading_types"), "rejects"))
+                  os.path.join(root, "rejects"))
     return conformed.where(F.col("reject_reason").isNull()).select("record_id", "topic", *READING_COLUMNS)
 
 
@@ -119,9 +120,14 @@ def feed_coverage_by_room(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count records per topic by first defect; non-ok records go to quarantine."""
     classified = classify_records(messages(spark, data_dir), read_table(spark, data_dir, "wards")).persist(StorageLevel.MEMORY_AND_DISK)
-    quarantine = classified.where(F.col("reason") != "ok").select("record_id", "topic", "topic_partition", "topic_offset", "msg_key", "msg_value", "broker_ts", "reason")
-    write_rejects(quarantine, os.path.join(run_dir(spark, "feed_validation_report"), "quarantine"))
-    return classified.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
+    root = run_dir(spark, "feed_validation_report")
+    try:
+        quarantine = classified.where(F.col("reason") != "ok").select("record_id", "topic", "topic_partition", "topic_offset", "msg_key", "msg_value", "broker_ts", "reason")
+        write_rejects(quarantine, os.path.join(root, "quarantine"))
+        counts = classified.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
+        return write_and_read(counts, os.path.join(root, "counts"))
+    finally:
+        classified.unpersist()
 
 
 def feed_message_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
