@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.schemas import FEATURES, LABEL, SERVING_FEATURES, SPLIT_SEED, TEST_THRESHOLD
+from wardwatch.session import checkpoint_root
 
 # Forest settings: 100 bootstrapped Gini trees trying 2 of the 5 features per
 # split.  Depth and bins bound the size of each tree; they are parameters.
+# Node ids are cached between levels (checkpointed to the shared checkpoint
+# folder every 10 levels) instead of being recomputed from the root.
 FOREST_PARAMS = {
     "numTrees": 100,
     "impurity": "gini",
@@ -27,7 +30,9 @@ FOREST_PARAMS = {
     "featureSubsetStrategy": "2",
     "maxDepth": 12,
     "maxBins": 32,
-    "maxMemoryInMB": 1024,
+    "maxMemoryInMB": 2048,
+    "cacheNodeIds": True,
+    "checkpointInterval": 10,
     "seed": 42,
 }
 
@@ -66,6 +71,7 @@ def forest_pipeline(features: Sequence[str] = FEATURES, label_col: str = "label"
 
 def fit_forest(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, **params) -> PipelineModel:
     """Fit the occupancy forest; the training input is persisted while fitting."""
+    checkpoint_root(train.sparkSession)
     data = train.select(*[F.col(c).cast("double") for c in features], F.col(label).cast("double").alias("label"))
     # Tree statistics are aggregated per partition; a small input read from
     # one file would otherwise train on one core.

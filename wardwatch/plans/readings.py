@@ -151,3 +151,31 @@ def minute_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     root = os.path.join(run_dir(spark, "minute_snapshot_export"), "snapshots")
     return export_minute_snapshots(rows, root)
+
+
+def room_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and day: minutes with at least one stored reading, and their share of the day.
+
+    A sensor that drops out shows as a day with few minutes.  Rows with no
+    room or no parseable time are left out.
+    """
+    df = readings(spark, data_dir).where(F.col("room_id").isNotNull() & F.col(recency.TIME).isNotNull())
+    minutes = df.select("room_id", F.to_date(recency.TIME).alias("day"), F.date_trunc("minute", recency.TIME).alias("m")).distinct()
+    per_day = minutes.groupBy("room_id", "day").agg(F.count(F.lit(1)).alias("minutes"))
+    return per_day.withColumn("uptime", F.col("minutes") / F.lit(1440.0))
+
+
+def stale_rooms(spark: SparkSession, data_dir: str, max_lag_minutes: float = 15.0) -> DataFrame:
+    """Rooms whose latest stored reading lags the newest reading of any room by more than ``max_lag_minutes``.
+
+    The newest time overall is a single value, fetched once and used as a
+    literal in the per-room comparison.
+    """
+    df = readings(spark, data_dir).where(F.col("room_id").isNotNull() & F.col(recency.TIME).isNotNull())
+    last = df.groupBy("room_id").agg(F.max(recency.TIME).alias("_last"))
+    newest = df.agg(F.unix_micros(F.max(recency.TIME)).alias("t")).first()["t"]
+    if newest is None:
+        return last.select("room_id", F.lit(None).cast("string").alias("last_seen"), F.lit(None).cast("double").alias("minutes_behind")).where(F.lit(False))
+    lag = (F.lit(newest) - F.unix_micros("_last")) / F.lit(60e6)
+    out = last.select("room_id", format_stored_time("_last").alias("last_seen"), lag.alias("minutes_behind"))
+    return out.where(F.col("minutes_behind") > F.lit(max_lag_minutes))
