@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from wardwatch.functions.times import parse_wire_time, format_stored_time
 from wardwatch.functions.values import storage_overflow, to_storage_decimal
-from wardwatch.schemas import FEEDS, FEEDS_BY_TOPIC, MEASURE_TYPE, MEASURES, FeedSpec
+from wardwatch.schemas import FEEDS, MEASURE_TYPE, MEASURES, FeedSpec
 
 DECODED_COLUMNS = ("timestamp", "room_id") + MEASURES
 
@@ -96,8 +96,3 @@ def stored_form(df: DataFrame, measures: Iterable[str] = MEASURES, decimal_type:
             cols.append(F.col(c))
     return df.select(*cols, reason.alias("reject_reason"))
 
-
-def topic_measures(topic: str) -> tuple[str, ...]:
-    """The measures a topic's messages carry (empty for an unknown topic)."""
-    spec = FEEDS_BY_TOPIC.get(topic)
-    return spec.measures if spec else ()

@@ -18,7 +18,7 @@ from wardwatch.functions.values import fahrenheit_to_celsius, ward_name
 from wardwatch.operators import align, recency
 from wardwatch.operators.decode import decode_records, is_json_object, json_text, stored_form
 from wardwatch.operators.validation import allowlist_check, classify_records
-from wardwatch.schemas import FEEDS, JOIN_KEYS, MEASURES, READING_COLUMNS
+from wardwatch.schemas import FEEDS, MEASURES, READING_COLUMNS
 from wardwatch.session import run_dir
 from wardwatch.sinks.tables import publish_version, write_and_read, write_rejects
 from wardwatch.sources.tables import read_table

@@ -32,9 +32,10 @@ def latest_named_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_display_name(latest, read_table(spark, data_dir, "wards"))
 
 
-def _presented(df: DataFrame, with_prediction: bool) -> DataFrame:
-    # Report layout: source room id, status, stored time, ward name, measures
-    # as double and temperature in Celsius (converted after scoring).
+def report_layout(df: DataFrame, with_prediction: bool) -> DataFrame:
+    """Rows in report layout: source room id, status (with ``with_prediction``),
+    stored time, ward name, measures as double and the temperature in Celsius,
+    converted after scoring."""
     cols = [F.col("room_id").alias("source_room_id")]
     if with_prediction:
         cols.append(occupancy_label("prediction").alias("predictions"))
@@ -48,7 +49,7 @@ def report_rows(readings: DataFrame, wards: DataFrame, model) -> DataFrame:
     """The status report over given readings and registry with a given model."""
     latest = recency.latest_per_room(recency.with_reading_time(readings), READING_COLUMNS)
     named = with_display_name(latest, wards)
-    return _presented(predict_readings(model, named), True)
+    return report_layout(predict_readings(model, named), True)
 
 
 def occupancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def ward_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_ward(spark: SparkSession, data_dir: str, ward: str | None = None) -> DataFrame:
     """Latest readings of one ward's rooms with ward names and Celsius (no scoring)."""
-    rows = _presented(latest_named_readings(spark, data_dir), False)
+    rows = report_layout(latest_named_readings(spark, data_dir), False)
     return _pick(rows, ward)
 
 
@@ -104,7 +105,7 @@ def latest_status_json(spark: SparkSession, data_dir: str) -> DataFrame:
     temperature; nulls are written, never omitted.  They are also written as
     JSON lines.
     """
-    rows = _presented(latest_named_readings(spark, data_dir), False)
+    rows = report_layout(latest_named_readings(spark, data_dir), False)
     record = F.to_json(F.struct(*[F.col(c) for c in ("timestamp", "room_id") + MEASURES]), {"ignoreNullFields": "false"})
     out = rows.select("source_room_id", record.alias("record"))
     path = os.path.join(run_dir(spark, "latest_status_json"), "records")

@@ -21,7 +21,7 @@ from wardwatch.operators import recency
 from wardwatch.operators.model import predict_readings
 from wardwatch.operators.wards import with_display_name
 from wardwatch.plans.occupancy import trained_model
-from wardwatch.plans.report import REPORT_COLUMNS, _presented
+from wardwatch.plans.report import REPORT_COLUMNS, report_layout
 from wardwatch.schemas import READING_COLUMNS
 from wardwatch.session import run_dir
 from wardwatch.sources.tables import read_stream_table, read_table
@@ -76,7 +76,7 @@ def status_updater(spark: SparkSession, wards: DataFrame, model: PipelineModel,
         # The rescored rooms are staged first, so the merge below reads plain
         # files rather than two branches of the same micro-batch plan.
         staged = os.path.join(status_root + "_changes", f"batch={batch_id}")
-        fresh = _presented(predict_readings(model, with_display_name(changed, wards)), True).select(*REPORT_COLUMNS)
+        fresh = report_layout(predict_readings(model, with_display_name(changed, wards)), True).select(*REPORT_COLUMNS)
         fresh.write.mode("overwrite").parquet(staged)
         fresh = spark.read.parquet(staged)
         previous = read_status(spark, status_root, before=batch_id)
