@@ -127,3 +127,14 @@ def test_first_defect_classification(spark):
     recs = records(spark, items).withColumn("topic_partition", F.lit(0)).withColumn("topic_offset", F.col("record_id")).withColumn("msg_key", F.lit(None).cast("binary"))
     got = {r.record_id: r.reason for r in classify_records(recs, wards).collect()}
     assert got == {0: "ok", 1: "unknown_room", 2: "bad_measure", 3: "bad_time", 4: "no_room", 5: "not_json"}
+
+
+def test_non_finite_measures_are_written_as_bare_tokens(spark):
+    from wardwatch.operators.fanout import feed_message
+    from wardwatch.schemas import THERMO
+    df = spark.createDataFrame([("2024-01-01T08:00:00", "kitchen", float("nan")), ("2024-01-01T08:00:00", "NaN", None)],
+                               "timestamp string, room_id string, temperature double")
+    texts = [r.v for r in df.select(feed_message(THERMO).alias("v")).collect()]
+    first, second = (json.loads(t) for t in texts)
+    assert math.isnan(first["temperature"]) and first["room_id"] == "kitchen"
+    assert second == {"timestamp": "2024-01-01T08:00:00", "room_id": "NaN", "temperature": None}

@@ -28,8 +28,14 @@ def feed_message(spec: FeedSpec) -> F.Column:
     """The JSON text of a feed message built from the same-named columns.
 
     Fields come in the feed's message order; nulls are written as JSON null.
+    Spark's JSON writer quotes non-finite doubles ("NaN"); a device writes them
+    as bare tokens (NaN), which JSON readers that accept them read back as
+    numbers, so measure fields are rewritten to the bare form.
     """
-    return F.to_json(F.struct(*[F.col(n) for n, _ in spec.fields]), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*[F.col(n) for n, _ in spec.fields]), {"ignoreNullFields": "false"})
+    for m in spec.measures:
+        text = F.regexp_replace(text, f'"{m}":"(NaN|Infinity|-Infinity)"', f'"{m}":$1')
+    return text
 
 
 def feed_records(df: DataFrame, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:

@@ -28,7 +28,7 @@ FOREST_PARAMS = {
     "impurity": "gini",
     "bootstrap": True,
     "featureSubsetStrategy": "2",
-    "maxDepth": 12,
+    "maxDepth": 11,
     "maxBins": 32,
     "maxMemoryInMB": 2048,
     "cacheNodeIds": True,
