@@ -15,8 +15,7 @@ def spark():
     session = build_session(
         "wardwatch-tests",
         master="local[*]",
-        **{"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-           "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
+        **{"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

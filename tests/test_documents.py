@@ -75,3 +75,27 @@ def test_push_routing(spark):
     assert out[0].reject_reason is None and out[0].msg_key == b" Kitchen " and out[0].msg_value == bodies[0].encode()
     assert out[5].reject_reason is None and out[5].msg_key == b""
     assert all(out[i].reject_reason for i in (1, 2, 3, 4))
+
+
+def test_file_readers(spark, scratch):
+    import os
+
+    from wardwatch.sources.documents import list_objects, read_light_documents, read_snapshot_texts
+
+    docs = os.path.join(scratch, "light")
+    os.makedirs(docs)
+    with open(os.path.join(docs, "polls.json"), "w") as fh:
+        fh.write('{"room_id":"kitchen","measurements":[{"timestamp":"2024-01-01T08:00:00","light_level":430.0}]}\n')
+        fh.write('{"error":"Room garage not exists!"}\n')
+    light = read_light_documents(spark, docs).collect()
+    assert light[0].measurements[0].light_level == 430.0 and light[1].error == "Room garage not exists!"
+    bucket = os.path.join(scratch, "bucket", "h00")
+    os.makedirs(bucket)
+    for name, body in (("2024-01-01T08-00-00.csv", PLAIN), ("2024-01-01T08-01-00.CSV", PLAIN), ("notes.txt", "x")):
+        with open(os.path.join(bucket, name), "w") as fh:
+            fh.write(body)
+    listed = list_objects(spark, os.path.join(scratch, "bucket"), "*.csv").collect()
+    assert [os.path.basename(r.object_key) for r in listed] == ["2024-01-01T08-00-00.csv"]
+    assert listed[0].size_bytes == len(PLAIN)
+    texts = read_snapshot_texts(spark, [r.object_key for r in listed]).collect()
+    assert texts[0].body == PLAIN
