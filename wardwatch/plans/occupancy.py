@@ -23,7 +23,7 @@ from wardwatch.sources.tables import read_table
 TRAINING_COLUMNS = ("date",) + FEATURES + (LABEL,)
 TRAINING_TYPES = {"date": "string", **{f: "double" for f in FEATURES}, LABEL: "int"}
 
-_models: dict[tuple[str, str], tuple[str, PipelineModel, DataFrame]] = {}
+_models: dict[tuple[str, str], tuple[PipelineModel, PipelineModel, DataFrame]] = {}
 _lock = threading.Lock()
 
 
@@ -83,17 +83,23 @@ def train_occupancy_model(spark: SparkSession, data_dir: str, model_path: str |
     return model, metrics.select("n_train", "n_test", "f1", "precision", "recall")
 
 
-def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The session's occupancy model for ``data_dir``: fitted and saved once, loaded once."""
+def _session_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel, DataFrame]:
+    # (fitted model, the same model loaded back from its saved folder, scores),
+    # fitted once per session and data folder.
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     with _lock:
         if key not in _models:
             path = os.path.join(run_dir(spark, "occupancy_model"), "model")
-            _, metrics = train_occupancy_model(spark, data_dir, path)
+            fitted, metrics = train_occupancy_model(spark, data_dir, path)
             # The scores are one row; keep them as a small local frame.
             metrics = spark.createDataFrame(metrics.collect(), metrics.schema)
-            _models[key] = (path, PipelineModel.load(path), metrics)
-        return _models[key][1]
+            _models[key] = (fitted, PipelineModel.load(path), metrics)
+        return _models[key]
+
+
+def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The session's occupancy model for ``data_dir``: fitted and saved once, loaded once."""
+    return _session_model(spark, data_dir)[1]
 
 
 def occupancy_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,22 +108,27 @@ def occupancy_training(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted model is saved with its feature names to the run folder and
     becomes the model that the session's scoring jobs use.
     """
-    trained_model(spark, data_dir)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    return _models[key][2]
+    return _session_model(spark, data_dir)[2]
 
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the forest fitted on the training rows for every held-out row."""
-    train, test = _train_test(spark, data_dir)
-    model = fit_forest(train)
-    return predict(model, test).select(*TRAINING_COLUMNS, "prediction")
+    """Predictions of the forest fitted on the training rows for every held-out row.
+
+    The session's model is that forest (same split, parameters and seed), so
+    it is reused rather than fitted again.
+    """
+    _, test = _train_test(spark, data_dir)
+    return predict(trained_model(spark, data_dir), test).select(*TRAINING_COLUMNS, "prediction")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a fitted model over an existing directory, load it, and compare predictions."""
-    train, test = _train_test(spark, data_dir)
-    model = fit_forest(train)
+    """Save a fitted model over an existing directory, load it, and compare predictions.
+
+    The fitted model is the session's forest as it came out of fitting (not
+    the copy loaded from its first save).
+    """
+    _, test = _train_test(spark, data_dir)
+    model = _session_model(spark, data_dir)[0]
     path = os.path.join(run_dir(spark, "model_roundtrip"), "model")
     model.write().overwrite().save(path)
     model.write().overwrite().save(path)
