@@ -40,3 +40,12 @@ def test_retention_keeps_newest_ticks_across_rooms(spark):
     assert kept.count() == 15 and kept.where("room_id = 'quiet'").count() == 0
     assert recency.evicted_ticks(df, 15).count() == 6
     assert recency.last_n_per_room(df, 15).where("room_id = 'quiet'").count() == 1
+
+
+def test_history_ends_with_the_latest_reading(spark):
+    rows = [(minute(i % 7), room, float(i), 0.0, 0.0, float(i * 3 % 11), 0.0) for room in ("a", "b") for i in range(30)]
+    rows += [(None, "a", 0.0, 0.0, 0.0, 99.0, 0.0), ("2024-01-01T08:00:00", "b", 0.0, 0.0, 0.0, 98.0, 0.0)]
+    df = frame(spark, rows)
+    last = {r.room_id: (r.measurements[-1].timestamp, r.measurements[-1].light_level) for r in recency.history_documents(df).collect()}
+    latest = {r.room_id: (r.timestamp, r.light_level) for r in recency.latest_per_room(df).collect()}
+    assert last == latest
