@@ -34,6 +34,14 @@ def is_json_object(text: Column) -> Column:
     return F.from_json(text, "map<string,string>").isNotNull()
 
 
+def _parsed_once(df: DataFrame, keep: list[str], text: Column, schema: T.StructType) -> DataFrame:
+    # ``keep`` plus the parsed value as the struct column ``_json``, one row per
+    # record.  The struct comes out of a generator (a one-element explode), so
+    # later filters on its fields cannot be pushed below the parse and
+    # rewritten into extra per-field parses: each value is parsed once.
+    return df.select(*keep, F.explode(F.array(F.from_json(text, schema))).alias("_json"))
+
+
 def _union_schema(feeds: Iterable[FeedSpec]) -> T.StructType:
     fields: dict[str, T.DataType] = {}
     for spec in feeds:
@@ -52,7 +60,7 @@ def decode_records(df: DataFrame, value_col: str = "msg_value", topic_col: str =
     nulls in every field, so no separate validity check is needed here.
     """
     keep = list(keep)
-    parsed = df.select(*dict.fromkeys(keep + [topic_col]), F.from_json(json_text(value_col), _union_schema(feeds)).alias("_json"))
+    parsed = _parsed_once(df, list(dict.fromkeys(keep + [topic_col])), json_text(value_col), _union_schema(feeds))
     topic = F.col(topic_col)
     out = []
     for name in DECODED_COLUMNS:
@@ -69,7 +77,7 @@ def decode_feed(df: DataFrame, spec: FeedSpec, value_col: str = "msg_value", top
     """
     keep = list(keep)
     sub = df.where(F.col(topic_col) == spec.topic)
-    parsed = sub.select(*keep, F.from_json(json_text(value_col), spec.schema()).alias("_json"))
+    parsed = _parsed_once(sub, keep, json_text(value_col), spec.schema())
     return parsed.select(*keep, *[F.col(f"_json.{n}").alias(n) for n, _ in spec.fields])
 
 
