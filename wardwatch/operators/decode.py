@@ -34,6 +34,19 @@ def is_json_object(text: Column) -> Column:
     return F.from_json(text, "map<string,string>").isNotNull()
 
 
+def is_json_object_after_decode(text: Column, decoded: list[Column]) -> Column:
+    """:func:`is_json_object` for a value whose fields were already decoded.
+
+    A value with any decoded field is an object, so the full object parse
+    runs only for values whose decoded fields are all null (probes, empty
+    objects, broken text), a small share of the records.
+    """
+    any_field = F.lit(False)
+    for c in decoded:
+        any_field = any_field | c.isNotNull()
+    return F.when(any_field, F.lit(True)).otherwise(F.coalesce(is_json_object(text), F.lit(False)))
+
+
 def _parsed_once(df: DataFrame, keep: list[str], text: Column, schema: T.StructType) -> DataFrame:
     # ``keep`` plus the parsed value as the struct column ``_json``, one row per
     # record.  The struct comes out of a generator (a one-element explode), so

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import parse_wire_time
-from wardwatch.operators.decode import decode_records, is_json_object, json_text
+from wardwatch.operators.decode import DECODED_COLUMNS, decode_records, is_json_object_after_decode, json_text
 from wardwatch.operators.wards import with_registration
 from wardwatch.schemas import FEEDS
 
@@ -34,8 +34,9 @@ def classify_records(messages: DataFrame, wards: DataFrame) -> DataFrame:
     A value that is not valid UTF-8 or not one JSON object is ``not_json``.
     """
     text = json_text("msg_value")
-    with_flags = messages.withColumn("_obj", F.coalesce(F.is_valid_utf8(text) & is_json_object(text), F.lit(False)))
-    decoded = decode_records(with_flags, keep=("record_id", "topic", "topic_partition", "topic_offset", "msg_key", "msg_value", "broker_ts", "_obj"))
+    decoded = decode_records(messages, keep=("record_id", "topic", "topic_partition", "topic_offset", "msg_key", "msg_value", "broker_ts"))
+    fields = [F.col(c) for c in DECODED_COLUMNS]
+    decoded = decoded.withColumn("_obj", F.coalesce(F.is_valid_utf8(text), F.lit(False)) & is_json_object_after_decode(text, fields))
     checked = with_registration(decoded, wards, out_col="_known")
     reason = (F.when(~F.col("_obj"), "not_json")
               .when(F.col("room_id").isNull(), "no_room")

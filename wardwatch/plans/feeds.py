@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardwatch.functions.times import parse_wire_time, seconds_between
 from wardwatch.functions.values import fahrenheit_to_celsius, ward_name
 from wardwatch.operators import align, recency
-from wardwatch.operators.decode import decode_records, is_json_object, json_text, stored_form
+from wardwatch.operators.decode import DECODED_COLUMNS, decode_records, is_json_object_after_decode, json_text, stored_form
 from wardwatch.operators.validation import allowlist_check, classify_records
 from wardwatch.schemas import FEEDS, MEASURES, READING_COLUMNS
 from wardwatch.session import run_dir
@@ -50,10 +50,10 @@ def conform_reading_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records whose value is not a JSON object give no row at all.
     """
-    msgs = messages(spark, data_dir)
-    objects = msgs.where(is_json_object(json_text("msg_value")))
+    decoded = decode_records(messages(spark, data_dir), keep=("record_id", "topic", "msg_value"))
+    objects = decoded.where(is_json_object_after_decode(json_text("msg_value"), [F.col(c) for c in DECODED_COLUMNS])).drop("msg_value")
     root = run_dir(spark, "conform_reading_types")
-    conformed = write_and_read(stored_form(decode_records(objects)), os.path.join(root, "conformed"))
+    conformed = write_and_read(stored_form(objects), os.path.join(root, "conformed"))
     write_rejects(conformed.where(F.col("reject_reason").isNotNull()).select("record_id", F.col("reject_reason").alias("reason")),
                   os.path.join(root, "rejects"))
     return conformed.where(F.col("reject_reason").isNull()).select("record_id", "topic", *READING_COLUMNS)
@@ -118,16 +118,26 @@ def feed_coverage_by_room(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count records per topic by first defect; non-ok records go to quarantine."""
-    classified = classify_records(messages(spark, data_dir), read_table(spark, data_dir, "wards")).persist(StorageLevel.MEMORY_AND_DISK)
-    root = run_dir(spark, "feed_validation_report")
-    try:
-        quarantine = classified.where(F.col("reason") != "ok").select("record_id", "topic", "topic_partition", "topic_offset", "msg_key", "msg_value", "broker_ts", "reason")
-        write_rejects(quarantine, os.path.join(root, "quarantine"))
-        counts = classified.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
-        return write_and_read(counts, os.path.join(root, "counts"))
-    finally:
-        classified.unpersist()
+    """Count records per topic by first defect; defective records go to quarantine.
+
+    One classification pass writes only the defective records (partitioned
+    by topic and reason).  Their counts come from that small table; ``ok``
+    counts are each topic's total, which needs only the topic column and no
+    JSON parsing, less its defects.  Nothing as large as the archive is
+    cached or written twice.
+    """
+    msgs = messages(spark, data_dir)
+    classified = classify_records(msgs, read_table(spark, data_dir, "wards"))
+    quarantine_path = os.path.join(run_dir(spark, "feed_validation_report"), "quarantine")
+    quarantine = classified.where(F.col("reason") != "ok").select("record_id", "topic", "topic_partition", "topic_offset", "msg_key", "msg_value", "broker_ts", "reason")
+    write_rejects(quarantine, quarantine_path)
+    defects = spark.read.parquet(quarantine_path).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
+    totals = msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
+    per_topic_defects = defects.groupBy("topic").agg(F.sum("messages").alias("bad"))
+    ok = (totals.join(per_topic_defects, "topic", "left")
+          .select("topic", F.lit("ok").alias("reason"), (F.col("total") - F.coalesce(F.col("bad"), F.lit(0))).alias("messages"))
+          .where(F.col("messages") > 0))
+    return defects.unionByName(ok).select("topic", "reason", F.col("messages").cast("bigint"))
 
 
 def feed_message_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
