@@ -79,16 +79,18 @@ def route_payloads(payloads: DataFrame, body_col: str = "body", topic_col: str =
     """Pushed payloads with their routing: topic, UTF-8 room key, or a reject reason.
 
     A body routes when it is one JSON object whose top-level ``room_id`` is a
-    non-null string; its value is forwarded byte for byte.
+    non-null string; its value is forwarded byte for byte.  Only bodies
+    without a room are parsed a second time, to name the reason.
     """
     body = F.col(body_col)
     room = F.from_json(body, "struct<room_id:string>")["room_id"]
-    obj = is_json_object(body)
-    reason = F.when(~F.coalesce(obj, F.lit(False)), "not a JSON object").when(room.isNull(), "no room_id")
+    reason = (F.when(room.isNotNull(), F.lit(None).cast("string"))
+              .when(~F.coalesce(is_json_object(body), F.lit(False)), "not a JSON object")
+              .otherwise("no room_id"))
     return payloads.select(
         "*",
         F.col(topic_col).alias("topic"),
-        F.when(obj, F.encode(room, "UTF-8")).alias("msg_key"),
+        F.encode(room, "UTF-8").alias("msg_key"),
         F.encode(body, "UTF-8").alias("msg_value"),
         reason.alias("reject_reason"),
     )
