@@ -63,3 +63,18 @@ def test_equal_features_get_equal_predictions(spark):
     model = fit_forest(train, numTrees=5, maxDepth=3)
     out = predict(model, train).groupBy("temperature", "light").agg(F.countDistinct("prediction").alias("n"))
     assert out.where("n > 1").count() == 0
+
+
+def test_report_can_score_celsius(spark):
+    from wardwatch.plans.report import report_rows
+
+    # Training readings in Celsius, made up for this test: warm rooms are occupied.
+    train = spark.createDataFrame([(18.0 + 6 * (i % 2), 30.0, 100.0, 500.0, 0.004, i % 2) for i in range(40)],
+                                  "temperature double, humidity double, light double, co2 double, humidity_ratio double, occupancy int")
+    model = fit_forest(train, numTrees=5, maxDepth=2, featureSubsetStrategy="all")
+    readings = spark.createDataFrame([("2024-01-01 08:00:00", "warm", 30.0, 0.004, 500.0, 100.0, 75.2),
+                                      ("2024-01-01 08:00:00", "cold", 30.0, 0.004, 500.0, 100.0, 64.4)],
+                                     "timestamp string, room_id string, humidity double, humidity_ratio double, co2 double, light_level double, temperature double")
+    wards = spark.createDataFrame([], "room_id string, ward_name string, site string, floor int")
+    got = {r.source_room_id: (r.predictions, round(r.temperature, 6)) for r in report_rows(readings, wards, model, convert_before_scoring=True).collect()}
+    assert got == {"warm": ("Occupied", 24.0), "cold": ("Not Occupied", 18.0)}

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.values import fahrenheit_to_celsius, occupancy_label
 from wardwatch.operators import recency
-from wardwatch.operators.model import predict_readings
+from wardwatch.operators.model import predict, predict_readings
 from wardwatch.operators.wards import with_display_name
 from wardwatch.plans.occupancy import trained_model
-from wardwatch.schemas import MEASURES, READING_COLUMNS
+from wardwatch.schemas import MEASURES, READING_COLUMNS, SERVING_FEATURES
 from wardwatch.session import run_dir
 from wardwatch.sources.tables import read_table
 
@@ -45,11 +45,20 @@ def report_layout(df: DataFrame, with_prediction: bool) -> DataFrame:
     return df.select(*cols)
 
 
-def report_rows(readings: DataFrame, wards: DataFrame, model) -> DataFrame:
-    """The status report over given readings and registry with a given model."""
+def report_rows(readings: DataFrame, wards: DataFrame, model, convert_before_scoring: bool = False) -> DataFrame:
+    """The status report over given readings and registry with a given model.
+
+    By default the model scores the stored (Fahrenheit) temperature and the
+    report converts it afterwards.  A model trained on Celsius readings needs
+    ``convert_before_scoring=True``, which scores the converted temperature.
+    """
     latest = recency.latest_per_room(recency.with_reading_time(readings), READING_COLUMNS)
     named = with_display_name(latest, wards)
-    return report_layout(predict_readings(model, named), True)
+    if not convert_before_scoring:
+        return report_layout(predict_readings(model, named), True)
+    celsius = named.withColumn("_temperature_c", fahrenheit_to_celsius("temperature"))
+    scored = predict(model, celsius, {**SERVING_FEATURES, "temperature": "_temperature_c"})
+    return report_layout(scored.drop("_temperature_c"), True)
 
 
 def occupancy_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,12 @@ class FeedSpec:
         return tuple(n for n, t in self.fields if t != "string")
 
     def schema(self) -> T.StructType:
-        """A Spark schema for the feed.  Any Spark DDL type name is accepted."""
-        return T.StructType(
-            [T.StructField(n, T._parse_datatype_string(t)) for n, t in self.fields]
-        )
+        """A Spark schema for the feed (needs an active session).
+
+        Any Spark DDL type name is accepted; an unknown one raises rather than
+        silently dropping the field.
+        """
+        return T.DataType.fromDDL(", ".join(f"`{n}` {t}" for n, t in self.fields))
 
 
 # The four sensor feeds and their message fields, in message order.
