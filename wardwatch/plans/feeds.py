@@ -198,3 +198,14 @@ def latest_ward_readings_celsius(records: DataFrame) -> DataFrame:
     latest = recency.latest_per_room(timed, ["ts", "room_id", "timestamp", *MEASURES])
     return latest.select("ts", ward_name("room_id").alias("room_id"), *[m for m in MEASURES if m != "temperature"],
                          fahrenheit_to_celsius("temperature").alias("temperature"))
+
+
+def merge_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many merged readings the store rejects, by the first unstorable measure.
+
+    A sensor sending error codes (10000 and above) or NaN shows up here as a
+    growing count for its measure.
+    """
+    conformed = stored_form(align.merge_feeds(messages(spark, data_dir), how="inner"))
+    rejected = conformed.where(F.col("reject_reason").isNotNull())
+    return rejected.groupBy(F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
