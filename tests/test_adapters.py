@@ -41,3 +41,15 @@ def test_archive_is_partitioned_by_topic(spark, scratch):
     assert {"topic=carbonsense", "topic=luxmeter"} <= set(os.listdir(path))
     back = spark.read.parquet(path).where("topic = 'luxmeter'")
     assert [(r.msg_key, r.msg_value) for r in back.collect()] == [(b"k", "{}")]
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from wardwatch.__main__ import find_job, main
+    from wardwatch.plans import readings
+
+    assert find_job("latest_reading_per_room") is readings.latest_reading_per_room
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+    out = os.path.join(scratch, "latest")
+    assert main(["latest_reading_per_room", os.path.join(data_root, "sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == readings.latest_reading_per_room(spark, os.path.join(data_root, "sf0.001")).count()
