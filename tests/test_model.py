@@ -78,3 +78,17 @@ def test_report_can_score_celsius(spark):
     wards = spark.createDataFrame([], "room_id string, ward_name string, site string, floor int")
     got = {r.source_room_id: (r.predictions, round(r.temperature, 6)) for r in report_rows(readings, wards, model, convert_before_scoring=True).collect()}
     assert got == {"warm": ("Occupied", 24.0), "cold": ("Not Occupied", 18.0)}
+
+
+def test_empty_readings_give_an_empty_report(spark):
+    from wardwatch.plans.report import report_rows
+
+    train = spark.createDataFrame([(20.0, 30.0, 500.0 * (i % 2), 500.0, 0.004, i % 2) for i in range(20)],
+                                  "temperature double, humidity double, light double, co2 double, humidity_ratio double, occupancy int")
+    model = fit_forest(train, numTrees=3, maxDepth=2)
+    empty = spark.createDataFrame([], "timestamp string, room_id string, humidity decimal(10,6), humidity_ratio decimal(10,6), "
+                                      "co2 decimal(10,6), light_level decimal(10,6), temperature decimal(10,6)")
+    wards = spark.createDataFrame([], "room_id string, ward_name string, site string, floor int")
+    out = report_rows(empty, wards, model)
+    assert out.count() == 0
+    assert out.columns == ["source_room_id", "predictions", "timestamp", "room_id", "humidity", "humidity_ratio", "co2", "light_level", "temperature"]
