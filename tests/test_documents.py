@@ -99,3 +99,28 @@ def test_file_readers(spark, scratch):
     assert listed[0].size_bytes == len(PLAIN)
     texts = read_snapshot_texts(spark, [r.object_key for r in listed]).collect()
     assert texts[0].body == PLAIN
+
+
+def test_newest_snapshot_is_the_greatest_csv_key(spark, scratch):
+    import datetime as dt
+    import os
+
+    from wardwatch.plans.documents import latest_snapshot_per_site, latest_thermo_snapshot
+
+    ddl = "object_key string, bucket string, last_modified timestamp_ntz, size_bytes bigint, body string"
+    t0 = dt.datetime(2024, 1, 1, 8, 0)
+    body = lambda room: f"timestamp,room_id,temperature\n2024-01-01T08:00:00,{room},70.0\n"
+    objects = [
+        ("h01/2024-01-01T08:00:00.csv", "b", t0 + dt.timedelta(days=3), 10, body("late-write")),
+        ("h01/2024-01-01T08:05:00.csv", "b", t0, 10, body("newest")),
+        ("h01/2024-01-01T09:00:00.txt", "b", t0, 10, body("not-csv")),
+        ("h02/2024-01-01T07:00:00.csv", "b", t0, 10, body("other-site")),
+    ]
+    folder = os.path.join(scratch, "data")
+    spark.createDataFrame(objects, ddl).write.parquet(os.path.join(folder, "thermo_objects.parquet"))
+    # The greatest key over the whole listing belongs to site h02.
+    assert [r.room_id for r in latest_thermo_snapshot(spark, folder).collect()] == ["other-site"]
+    assert sorted((r.site, r.room_id) for r in latest_snapshot_per_site(spark, folder).collect()) == [("h01", "newest"), ("h02", "other-site")]
+    empty = os.path.join(scratch, "empty")
+    spark.createDataFrame([], ddl).write.parquet(os.path.join(empty, "thermo_objects.parquet"))
+    assert latest_thermo_snapshot(spark, empty).count() == 0
