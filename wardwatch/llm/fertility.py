@@ -31,7 +31,7 @@ LEAST_WORDS = 10
 MOST_REPEATED = 0.2
 REACH = 3.0
 #: A band is at least this share of the median wide on either side.
-LEAST_WIDTH = 0.1
+LEAST_WIDTH = 0.03
 #: Groups with fewer documents use the band of their length class alone.
 LEAST_DOCUMENTS = 50
 REMEMBERED = 250_000

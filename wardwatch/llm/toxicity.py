@@ -1,6 +1,7 @@
 """Toxicity scores that don't depend on which group a text mentions.
 
-A logistic regression over the words of labelled documents.  Words such as
+A logistic regression over the words of labelled documents and their first
+letters, which stand for the stems of inflected words.  Words such as
 "muslim" or "women" often stand in abusive text, so a plain classifier learns
 to suspect neutral mentions of a group.  Counterfactual regularisation counters
 that: in each labelled sentence with an identity term, the term is swapped for
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm.components import cut
-from wardwatch.llm.texts import plain_words, text_column, with_fields
+from wardwatch.llm.texts import PLAIN, text_column, with_fields
 from wardwatch.sources.tables import read_table
 
 #: Labelled documents used for fitting, chosen by a hash of their id.
@@ -41,6 +42,14 @@ IDENTITY_TERMS = (
     ("personas", "gente", "mujeres", "hombres", "cristianos", "musulmanes", "judíos", "inmigrantes", "refugiados", "gays", "lesbianas", "negros", "blancos", "árabes"),
 )
 SENTENCE_END = re.compile(rb"[.!?\n]+")
+#: Lengths of word beginnings that are features of their own.
+STEMS = (3, 5, 7)
+
+
+def features(text: bytes) -> set[str]:
+    """The distinct words of a text, and the beginnings of longer ones as "begin-"."""
+    words = set(text.translate(PLAIN).decode().split())
+    return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in STEMS))
 
 
 def _evidence(n: Column, toxic: Column, total: int, total_toxic: int) -> Column:
@@ -59,12 +68,12 @@ def labelled_words(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
     ``mentions`` has the identity terms of each sentence.  A document labelled
     more than once counts as toxic if any label says so.
     """
-    terms = {t.encode() for group in IDENTITY_TERMS for t in group}
+    terms = {t for group in IDENTITY_TERMS for t in group}
 
     def words_and_mentions(text: bytes) -> tuple[list[str], list[str]]:
-        words = set(plain_words(text))
+        words = features(text)
         sentences = SENTENCE_END.split(text) if words & terms else []
-        return [w.decode("utf-8", "replace") for w in words], [t.decode() for s in sentences for t in terms.intersection(plain_words(s))]
+        return list(words), [t for s in sentences for t in terms & features(s)]
 
     column = text_column(lambda: lambda texts: [words_and_mentions(t) for t in texts], "struct<words: array<string>, mentions: array<string>>")
     chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
@@ -133,10 +142,10 @@ def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMEN
 
 def score_column(model: tuple[dict[str, float], float], text: Column) -> Column:
     """The probability that a text is toxic; a text without words gets the base rate."""
-    weights, bias = {word.encode(): w for word, w in model[0].items()}, model[1]
+    weights, bias = model
 
     def score(text: bytes) -> float:
-        known = weights.keys() & set(plain_words(text))
+        known = weights.keys() & features(text)
         return float(1 / (1 + np.exp(-np.clip(bias + sum(weights[w] for w in sorted(known)), -30, 30))))
 
     return text_column(lambda: lambda texts: [score(t) for t in texts], "double")(text)
