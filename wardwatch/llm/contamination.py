@@ -65,7 +65,7 @@ class BenchmarkIndex:
     """Inverted index of benchmark items with block-wise maxima."""
 
     def __init__(self, rows: list[tuple[int, str]]):
-        texts = [(item, (text or "").encode()) for item, text in sorted(rows, key=lambda r: (r[0], r[1] or "")) if item is not None and plain_words((text or "").encode())]
+        texts = [(item, text.encode()) for item, text in sorted(r for r in rows if None not in r) if plain_words(text.encode())]
         counts = [Counter(plain_words(text)) for _, text in texts]
         self.items = [Item(item, *map(sequences, question_and_answer(text))) for item, text in texts]
         longest = max((sum(c.values()) for c in counts), default=0)
