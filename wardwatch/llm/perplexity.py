@@ -145,11 +145,11 @@ def train(trusted: DataFrame) -> np.ndarray:
     table = np.full(1, 1 / LETTERS, np.float32)
     for order, (grams, histories) in enumerate(probabilities(counts), 1):
         weight = np.ones(LETTERS ** (order - 1), np.float32)
-        known = histories.toPandas()
-        weight[known["history"].to_numpy(int)] = known["weight"]
+        known = histories.toArrow()
+        weight[known["history"].to_numpy()] = known["weight"].to_numpy()
         table = np.repeat(weight, LETTERS) * np.tile(table, LETTERS)
-        known = grams.toPandas()
-        table[known["gram"].to_numpy(int)] = known["p"]
+        known = grams.toArrow()
+        table[known["gram"].to_numpy()] = known["p"].to_numpy()
     return -np.log2(np.maximum(table, np.float32(1e-9)))
 
 

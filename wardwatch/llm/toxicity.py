@@ -133,10 +133,10 @@ def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMEN
     telling = [r[0] for r in counted.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("evidence") >= LEAST_EVIDENCE)).orderBy(F.desc("evidence"), "word").limit(VOCABULARY).select("word").collect()]
     vocabulary = {word: i for i, word in enumerate(dict.fromkeys([*telling, *(t for pair in swaps for t in pair)]))}
     chosen = labelled.sparkSession.createDataFrame(list(vocabulary.items()), "word string, number int")
-    found = each.join(F.broadcast(chosen), "word").select("row", "number").toPandas()
-    truth = labelled.select("row", "toxic").orderBy("row").toPandas()
+    found = each.join(F.broadcast(chosen), "word").select("row", "number").toArrow()
+    truth = labelled.select("row", "toxic").orderBy("row").toArrow()
     rows = np.searchsorted(truth["row"].to_numpy(), found["row"].to_numpy())
-    weights, bias = fit(rows, found["number"].to_numpy(int), truth["toxic"].to_numpy(float), len(vocabulary), [(vocabulary[a], vocabulary[b], n) for (a, b), n in swaps.items()])
+    weights, bias = fit(rows, found["number"].to_numpy().astype(int), truth["toxic"].to_numpy().astype(float), len(vocabulary), [(vocabulary[a], vocabulary[b], n) for (a, b), n in swaps.items()])
     return dict(zip(vocabulary, weights.tolist())), bias
 
 
