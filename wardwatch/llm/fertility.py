@@ -142,8 +142,9 @@ def quality_verdicts(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     sound = measured.where(~failed)
     own = _fences(sound, "language", "length_class").where(F.col("n") >= LEAST_DOCUMENTS)
+    # A length class is a power of two of a 64-bit number, so these are 64 rows at most.
     general = _fences(sound, "length_class").select("length_class", *[F.col(m).alias(f"general_{m}") for m in MEASURES])
-    judged = measured.join(own.drop("n").select("language", "length_class", *[F.col(m).alias(f"own_{m}") for m in MEASURES]), ["language", "length_class"], "left").join(general, "length_class", "left")
+    judged = measured.join(own.drop("n").select("language", "length_class", *[F.col(m).alias(f"own_{m}") for m in MEASURES]), ["language", "length_class"], "left").join(F.broadcast(general), "length_class", "left")
     inside = F.lit(True)
     for m in MEASURES:
         band = F.coalesce(f"own_{m}", f"general_{m}")
