@@ -142,9 +142,9 @@ def test_non_finite_measures_are_written_as_bare_tokens(spark):
 
 @pytest.mark.parametrize("how,expected", [("inner", {"a"}), ("left", {"a", "b"}), ("right", {"a", "c"}), ("full", {"a", "b", "c"}),
                                           ("left_semi", {"a"}), ("left_anti", {"b"})])
-def test_multiway_join_types(spark, how, expected):
+def test_join_feeds_types(spark, how, expected):
     x = spark.createDataFrame([("a", 1), ("b", 2)], "k string, x int")
     y = spark.createDataFrame([("a", 10), ("c", 30)], "k string, y int")
-    out = align.multiway_join([x, y], ["k"], how)
+    out = align.join_feeds([x, y], ["k"], how)
     assert {r.k for r in out.collect()} == expected
-    assert align.multiway_join([x], ["k"], how) is x
+    assert align.join_feeds([x], ["k"], how) is x

@@ -35,10 +35,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job")
     parser.add_argument("data_dir")
     parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--state", help="folder of a streaming job's checkpoint and output; a later run resumes from it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     args = parser.parse_args(argv)
     spark = build_session(f"wardwatch-{args.job}")
-    result = find_job(args.job)(spark, args.data_dir)
+    result = find_job(args.job)(spark, args.data_dir, **({"state": args.state} if args.state else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

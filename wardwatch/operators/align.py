@@ -9,28 +9,15 @@ partition if one appears.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.operators.decode import decode_feed
+from wardwatch.operators.decode import decode_feed, decode_records
 from wardwatch.schemas import FEEDS, JOIN_KEYS, MEASURES, FeedSpec
 
 
-def multiway_join(dfs: Sequence[DataFrame], on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Left-deep join of ``dfs`` on shared key names; keys appear once.
-
-    A single input is returned as is.  Works for every join type Spark
-    supports with a using-list (inner, left, right, full, semi, anti).
-    """
-    if not dfs:
-        raise ValueError("multiway_join needs at least one DataFrame")
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.join(other, list(on), how)
-    return out
-
-
 def keyed_feeds(messages: DataFrame, feeds: Sequence[FeedSpec] = FEEDS, extra: Sequence[str] = ()) -> list[DataFrame]:
     """Each feed decoded, keyed, with null keys dropped (they never join)."""
     out = []
@@ -41,14 +28,30 @@ def keyed_feeds(messages: DataFrame, feeds: Sequence[FeedSpec] = FEEDS, extra: S
     return out
 
 
+def join_feeds(feeds: Sequence[DataFrame], on: Sequence[str], how: str = "inner") -> DataFrame:
+    """All ``feeds`` joined on shared key names, in their order."""
+    return reduce(lambda merged, feed: merged.join(feed, list(on), how), feeds)
+
+
 def merge_feeds(messages: DataFrame, how: str = "inner", feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
-    """Join the decoded feeds on (timestamp text, room_id) with ``how``.
+    """The feeds side by side per (timestamp text, room_id): ``how`` is inner or full.
 
-    Repeated keys multiply, as in any equi-join; null keys never match.
+    Batch data is decoded in one scan and gathered by key in one shuffle.
+    Repeated keys multiply, as in an equi-join; null keys are left out.
+    A stream of records is merged by stream joins (inner only).
     Output: timestamp, room_id and the five measures (double).
     """
-    merged = multiway_join(keyed_feeds(messages, feeds), JOIN_KEYS, how)
-    return merged.select(*JOIN_KEYS, *MEASURES)
+    if messages.isStreaming:
+        return join_feeds(keyed_feeds(messages, feeds), JOIN_KEYS).select(*JOIN_KEYS, *MEASURES)
+    keyed = decode_records(messages, feeds=tuple(feeds), keep=("topic",)).where(F.col("timestamp").isNotNull() & F.col("room_id").isNotNull())
+    copies = {spec.topic: F.collect_list(F.when(F.col("topic") == spec.topic, F.struct(*spec.measures))) for spec in feeds}
+    merged = keyed.groupBy(*JOIN_KEYS).agg(*[rows.alias(topic) for topic, rows in copies.items()])
+    if how == "inner":
+        merged = merged.where(F.least(*[F.size(topic) for topic in copies]) > 0)
+    # One row for each combination of the feeds' copies of a reading.
+    for topic in copies:
+        merged = merged.withColumn(topic, F.explode_outer(topic))
+    return merged.select(*JOIN_KEYS, *[F.col(spec.topic)[m].alias(m) for spec in feeds for m in spec.measures]).select(*JOIN_KEYS, *MEASURES)
 
 
 def first_arrival_per_key(feed: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -70,4 +73,4 @@ def merge_feeds_deduplicated(messages: DataFrame, keep_key, feeds: Sequence[Feed
     sides = []
     for spec, df in zip(feeds, keyed_feeds(messages, feeds, extra=("record_id", "broker_ts"))):
         sides.append(first_arrival_per_key(df.where(keep_key), spec.measures))
-    return multiway_join(sides, JOIN_KEYS, "inner").select(*JOIN_KEYS, *MEASURES)
+    return join_feeds(sides, JOIN_KEYS).select(*JOIN_KEYS, *MEASURES)

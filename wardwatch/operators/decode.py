@@ -14,7 +14,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wardwatch.functions.times import parse_wire_time, format_stored_time
 from wardwatch.functions.values import storage_overflow, to_storage_decimal
@@ -29,9 +28,29 @@ def json_text(c: Column | str = "msg_value") -> Column:
     return c.cast("string")
 
 
+def json_values(text: Column, element: str) -> Column:
+    """The values in ``text``, as an array of type ``element``; null for broken JSON.
+
+    The text is parsed as the content of a JSON array, so anything after its
+    first value is seen.  A text is one JSON object if it has one element that
+    isn't null.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{element}>", {"allowSingleQuotes": "false"})
+
+
+def text_field(value: Column) -> Column:
+    """A variant's text if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def number_field(value: Column) -> Column:
+    """A variant's number as double if it is a JSON number (or a bare NaN), else null."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), F.try_variant_get(value, "$", "double"))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as one JSON object (NaN numbers allowed)."""
-    return F.from_json(text, "map<string,string>").isNotNull()
+    """True when ``text`` is one JSON object (NaN numbers allowed)."""
+    return F.coalesce(F.transform(json_values(text, "map<string,string>"), lambda v: v.isNotNull()) == F.array(F.lit(True)), F.lit(False))
 
 
 def is_json_object_after_decode(text: Column, decoded: list[Column]) -> Column:
@@ -47,20 +66,17 @@ def is_json_object_after_decode(text: Column, decoded: list[Column]) -> Column:
     return F.when(any_field, F.lit(True)).otherwise(F.coalesce(is_json_object(text), F.lit(False)))
 
 
-def _parsed_once(df: DataFrame, keep: list[str], text: Column, schema: T.StructType) -> DataFrame:
-    # ``keep`` plus the parsed value as the struct column ``_json``, one row per
-    # record.  The struct comes out of a generator (a one-element explode), so
-    # later filters on its fields cannot be pushed below the parse and
-    # rewritten into extra per-field parses: each value is parsed once.
-    return df.select(*keep, F.explode(F.array(F.from_json(text, schema))).alias("_json"))
-
-
-def _union_schema(feeds: Iterable[FeedSpec]) -> T.StructType:
-    fields: dict[str, T.DataType] = {}
-    for spec in feeds:
-        for f in spec.schema().fields:
-            fields.setdefault(f.name, f.dataType)
-    return T.StructType([T.StructField(n, t) for n, t in fields.items()])
+def _parsed_once(df: DataFrame, keep: list[str], text: Column, feeds: Iterable[FeedSpec]) -> DataFrame:
+    # ``keep`` plus the fields of ``feeds`` as the struct column ``_json``, one
+    # row per record.  The values come out of a generator (a one-element
+    # explode), so later filters on the fields cannot be pushed below the parse
+    # and rewritten into extra per-field parses: each value is parsed once.
+    kinds = {name: kind for spec in feeds for name, kind in spec.fields}
+    element = "struct<" + ", ".join(f"`{name}`: variant" for name in kinds) + ">"
+    values = F.col("_values")
+    one = F.when(F.size(values) == 1, values[0])
+    fields = [(text_field if kind == "string" else number_field)(one[name]).alias(name) for name, kind in kinds.items()]
+    return df.select(*keep, F.explode(F.array(json_values(text, element))).alias("_values")).select(*keep, F.struct(*fields).alias("_json"))
 
 
 def decode_records(df: DataFrame, value_col: str = "msg_value", topic_col: str = "topic", feeds: tuple[FeedSpec, ...] = FEEDS, keep: Iterable[str] = ("record_id", "topic")) -> DataFrame:
@@ -73,7 +89,7 @@ def decode_records(df: DataFrame, value_col: str = "msg_value", topic_col: str =
     nulls in every field, so no separate validity check is needed here.
     """
     keep = list(keep)
-    parsed = _parsed_once(df, list(dict.fromkeys(keep + [topic_col])), json_text(value_col), _union_schema(feeds))
+    parsed = _parsed_once(df, list(dict.fromkeys(keep + [topic_col])), json_text(value_col), feeds)
     topic = F.col(topic_col)
     out = []
     for name in DECODED_COLUMNS:
@@ -90,7 +106,7 @@ def decode_feed(df: DataFrame, spec: FeedSpec, value_col: str = "msg_value", top
     """
     keep = list(keep)
     sub = df.where(F.col(topic_col) == spec.topic)
-    parsed = _parsed_once(sub, keep, json_text(value_col), spec.schema())
+    parsed = _parsed_once(sub, keep, json_text(value_col), [spec])
     return parsed.select(*keep, *[F.col(f"_json.{n}").alias(n) for n, _ in spec.fields])
 
 

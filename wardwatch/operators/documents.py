@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.operators.decode import is_json_object
+from wardwatch.operators.decode import is_json_object, json_values, text_field
 
 # Characters stripped from both ends of a snapshot body and of each of its lines.
 WHITESPACE = " \t\r\n\f\v"
+# A decimal number, with or without blanks around it, or NaN.
+NUMBER = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*$"
 
 
 def last_measurement(responses: DataFrame) -> DataFrame:
@@ -62,10 +64,11 @@ def csv_document_rows(docs: DataFrame, columns: Sequence[str] = ("timestamp", "r
 def thermo_rows(docs: DataFrame, keep: Sequence[str] = ("object_key",)) -> DataFrame:
     """Temperature snapshot rows: timestamp and room_id text, temperature double.
 
-    Non-numeric temperatures give null; ``NaN`` gives NaN.
+    Non-numeric temperatures give null; ``NaN`` gives NaN.  Suffixes and
+    hexadecimal forms that a cast would take aren't numbers.
     """
     rows = csv_document_rows(docs, keep=keep)
-    return rows.withColumn("temperature", F.col("temperature").try_cast("double"))
+    return rows.withColumn("temperature", F.when(F.col("temperature").rlike(NUMBER), F.col("temperature").try_cast("double")))
 
 
 def json_string(c: Column | str) -> Column:
@@ -83,7 +86,8 @@ def route_payloads(payloads: DataFrame, body_col: str = "body", topic_col: str =
     without a room are parsed a second time, to name the reason.
     """
     body = F.col(body_col)
-    room = F.from_json(body, "struct<room_id:string>")["room_id"]
+    room = text_field(F.get(json_values(body, "struct<room_id: variant>"), F.lit(0))["room_id"])
+    room = F.when(F.size(json_values(body, "struct<room_id: variant>")) == 1, room)
     reason = (F.when(room.isNotNull(), F.lit(None).cast("string"))
               .when(~F.coalesce(is_json_object(body), F.lit(False)), "not a JSON object")
               .otherwise("no room_id"))

@@ -19,7 +19,11 @@ def with_display_name(df: DataFrame, wards: DataFrame, room_col: str = "room_id"
 
 
 def with_registration(df: DataFrame, wards: DataFrame, room_col: str = "room_id", out_col: str = "allowed") -> DataFrame:
-    """Add ``allowed`` = whether the room id equals a registry room id exactly."""
-    reg = wards.select(F.col("room_id").alias("_reg_room")).where(F.col("_reg_room").isNotNull()).distinct()
+    """Add ``allowed`` = whether the room id equals a registry room id exactly.
+
+    The registry lists each room once.  It is joined as it is, so Spark can
+    split the partition of a busy room.
+    """
+    reg = wards.select(F.col("room_id").alias("_reg_room")).where(F.col("_reg_room").isNotNull())
     joined = df.join(reg, df[room_col] == reg["_reg_room"], "left")
     return joined.withColumn(out_col, F.col("_reg_room").isNotNull()).drop("_reg_room")

@@ -83,12 +83,12 @@ def train_occupancy_model(spark: SparkSession, data_dir: str, model_path: str |
     return model, metrics.select("n_train", "n_test", "f1", "precision", "recall")
 
 
-def _session_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel, DataFrame]:
+def _session_model(spark: SparkSession, data_dir: str, refit: bool = False) -> tuple[PipelineModel, PipelineModel, DataFrame]:
     # (fitted model, the same model loaded back from its saved folder, scores),
-    # fitted once per session and data folder.
+    # fitted once per session and data folder, or again with ``refit``.
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     with _lock:
-        if key not in _models:
+        if refit or key not in _models:
             path = os.path.join(run_dir(spark, "occupancy_model"), "model")
             fitted, metrics = train_occupancy_model(spark, data_dir, path)
             # The scores are one row; keep them as a small local frame.
@@ -108,17 +108,17 @@ def occupancy_training(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted model is saved with its feature names to the run folder and
     becomes the model that the session's scoring jobs use.
     """
-    return _session_model(spark, data_dir)[2]
+    return _session_model(spark, data_dir, refit=True)[2]
 
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the forest fitted on the training rows for every held-out row.
 
-    The session's model is that forest (same split, parameters and seed), so
-    it is reused rather than fitted again.
+    The forest is fitted anew from the current samples, and the session's
+    scoring jobs use it from then on.
     """
     _, test = _train_test(spark, data_dir)
-    return predict(trained_model(spark, data_dir), test).select(*TRAINING_COLUMNS, "prediction")
+    return predict(_session_model(spark, data_dir, refit=True)[1], test).select(*TRAINING_COLUMNS, "prediction")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

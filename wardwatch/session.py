@@ -50,10 +50,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _file_system(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system Spark reads it from."""
+    files, location = _file_system(spark, path)
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder where Spark would write ``path``, if absent; returns the path."""
+    files, location = _file_system(spark, path)
+    files.mkdirs(location)
+    return path
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return make_folder(spark, os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}"))

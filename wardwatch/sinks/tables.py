@@ -26,22 +26,26 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     only costs a re-read of this table, never a recomputation of the job.
     """
     write_table(df, path, partition_by=partition_by)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def publish_version(df: DataFrame, root: str, view_name: str) -> str:
-    """Replace a table atomically: write a new version folder, then swap a view.
+def publish_version(df: DataFrame, root: str, table: str) -> str:
+    """Replace a catalog table atomically: write a new version folder, then point the table to it.
 
-    Readers query ``view_name``.  The view switches to the new folder only
-    after every file is written, so no reader ever sees a half-written table,
-    and the previous version stays intact until it is removed by its owner.
+    The table switches only after every file is written, so no reader ever
+    sees a half-written table; if the write fails, it keeps its old rows.  The
+    previous version stays until its owner removes it.
     """
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", view_name):
-        raise ValueError(f"not a plain view name: {view_name!r}")
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", table):
+        raise ValueError(f"not a plain table name: {table!r}")
     path = os.path.join(root, f"version-{uuid.uuid4().hex[:16]}")
     write_table(df, path)
     spark = df.sparkSession
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name} AS SELECT * FROM parquet.`{path}`")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path, "parquet", df.schema)
     return path
 
 

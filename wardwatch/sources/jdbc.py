@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from wardwatch.schemas import READING_COLUMNS
 
-# The report's query: the newest row per room, computed by the database.
-LATEST_PER_ROOM_QUERY = "SELECT DISTINCT ON (room_id) * FROM {table} ORDER BY room_id, timestamp DESC"
-
 
 def jdbc_read_options(url: str, table: str | None = None, query: str | None = None, properties: dict[str, str] | None = None,
                       partition_column: str | None = None, lower_bound: int | None = None, upper_bound: int | None = None,

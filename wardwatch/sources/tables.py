@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardwatch.session import is_folder
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in ``data_dir`` (one Parquet file or folder each)."""
@@ -32,6 +34,6 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str, max_files_p
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

@@ -14,6 +14,7 @@ evicted and rows later than it are dropped.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,15 @@ from wardwatch.functions.times import parse_wire_time
 from wardwatch.operators import align
 from wardwatch.operators.decode import decode_feed, stored_form
 from wardwatch.schemas import FEEDS, JOIN_KEYS, MEASURES, READING_COLUMNS, READINGS_DDL
-from wardwatch.session import run_dir
+from wardwatch.session import make_folder, run_dir
 from wardwatch.sources.topics import archive_stream
 from wardwatch.streaming.runner import BATCH_COLUMN, fan_out, read_batch_table, run_until_caught_up
 
 
+#: Archive files admitted per micro-batch, so a first run doesn't take all at once.
+FILES_PER_BATCH = 500
+
+
 def create_readings_table(spark: SparkSession, name: str, path: str) -> None:
     """Create the readings table if absent: seven columns, no key or constraint.
 
@@ -50,17 +55,19 @@ def start_sensor_merge(records: DataFrame, readings_root: str, rejects_root: str
     return run_until_caught_up(stored_form(merged), fan_out(_outputs(readings_root, rejects_root)), checkpoint, **run)
 
 
-def sensor_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archived sensor topics as a stream into a new readings table.
+def sensor_merge_stream(spark: SparkSession, data_dir: str, state: str | None = None, table: str | None = None) -> DataFrame:
+    """Merge the archived sensor topics as a stream into a readings table.
 
-    Runs until the archive is caught up and returns the readings table.  A
-    restart with the same checkpoint resumes after the last committed batch.
+    Runs until the archive is caught up and returns the readings table.
+    ``state`` is the folder of the checkpoint and the readings: called again
+    with it, the job resumes after the last committed batch.  Without it, each
+    call starts anew.  ``table`` names the table, by default after the folder.
     """
-    root = run_dir(spark, "sensor_merge_stream")
-    readings_root = os.path.join(root, "readings")
-    table = "readings_" + os.path.basename(root).replace("-", "_")
+    root = state or run_dir(spark, "sensor_merge_stream")
+    readings_root = make_folder(spark, os.path.join(root, "readings"))
+    table = table or "readings_" + re.sub(r"\W", "_", os.path.basename(root.rstrip("/")))
     create_readings_table(spark, table, readings_root)
-    start_sensor_merge(archive_stream(spark, data_dir), readings_root, os.path.join(root, "rejects"), os.path.join(root, "checkpoint"))
+    start_sensor_merge(archive_stream(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH), readings_root, os.path.join(root, "rejects"), os.path.join(root, "checkpoint"))
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table).select(*READING_COLUMNS)
 
@@ -81,14 +88,17 @@ def start_watermarked_merge(records: DataFrame, out_path: str, checkpoint: str,
     The reading time is part of the join key, so once the watermark passes a
     minute, its buffered rows are evicted; later rows are dropped as late.
     """
-    merged = align.multiway_join(watermarked_feeds(records, delay), ["event_time", *JOIN_KEYS], "inner")
+    merged = align.join_feeds(watermarked_feeds(records, delay), ["event_time", *JOIN_KEYS])
     rows = stored_form(merged.select(*JOIN_KEYS, *MEASURES))
     return run_until_caught_up(rows.where(F.col("reject_reason").isNull()).select(*READING_COLUMNS), None, checkpoint, sink_path=out_path, **run)
 
 
-def watermarked_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived topics merged with a 15-minute watermark (late rows dropped)."""
-    root = run_dir(spark, "watermarked_feed_join")
+def watermarked_feed_join(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """The archived topics merged with a 15-minute watermark (late rows dropped).
+
+    Called again with the same ``state`` folder, it reads only what landed since.
+    """
+    root = state or run_dir(spark, "watermarked_feed_join")
     out = os.path.join(root, "readings")
     start_watermarked_merge(archive_stream(spark, data_dir), out, os.path.join(root, "checkpoint"))
     return spark.read.parquet(out).select(*READING_COLUMNS)

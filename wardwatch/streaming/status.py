@@ -15,7 +15,6 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from wardwatch.operators import recency
 from wardwatch.operators.model import predict_readings
@@ -23,7 +22,7 @@ from wardwatch.operators.wards import with_display_name
 from wardwatch.plans.occupancy import trained_model
 from wardwatch.plans.report import REPORT_COLUMNS, report_layout
 from wardwatch.schemas import READING_COLUMNS
-from wardwatch.session import run_dir
+from wardwatch.session import is_folder, run_dir
 from wardwatch.sources.tables import read_stream_table, read_table
 from wardwatch.streaming.runner import run_until_caught_up
 
@@ -36,9 +35,9 @@ def start_stream_scoring(readings: DataFrame, model: PipelineModel, out_path: st
     return run_until_caught_up(scored, None, checkpoint, sink_path=out_path, **kwargs)
 
 
-def stream_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_readings(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Score the stored readings as a stream; rows with a null feature get a null class."""
-    root = run_dir(spark, "stream_score_readings")
+    root = state or run_dir(spark, "stream_score_readings")
     out = os.path.join(root, "scored")
     start_stream_scoring(read_stream_table(spark, data_dir, "room_readings"), trained_model(spark, data_dir), out, os.path.join(root, "checkpoint"))
     return spark.read.parquet(out)
@@ -53,10 +52,9 @@ def latest_state(readings: DataFrame) -> DataFrame:
 def read_status(spark: SparkSession, status_root: str, before: int | None = None) -> DataFrame | None:
     """The newest version of a status table (older than ``before`` if given),
     or None while the table has no version yet."""
-    try:
-        versions = spark.read.parquet(status_root)
-    except AnalysisException:
+    if not is_folder(spark, status_root):
         return None
+    versions = spark.read.parquet(status_root)
     if before is not None:
         versions = versions.where(F.col(STATUS_VERSION) < before)
     newest = versions.agg(F.max(STATUS_VERSION).alias(STATUS_VERSION))
@@ -93,9 +91,9 @@ def start_current_status(readings: DataFrame, wards: DataFrame, model: PipelineM
     return run_until_caught_up(latest_state(readings), status_updater(spark, wards, model, status_root), checkpoint, output_mode="update", **kwargs)
 
 
-def current_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_status_stream(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Each room's current reading and predicted status, maintained as readings stream in."""
-    root = run_dir(spark, "current_status_stream")
+    root = state or run_dir(spark, "current_status_stream")
     status = os.path.join(root, "status")
     start_current_status(read_stream_table(spark, data_dir, "room_readings"), read_table(spark, data_dir, "wards"),
                          trained_model(spark, data_dir), status, os.path.join(root, "checkpoint"))
