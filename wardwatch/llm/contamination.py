@@ -5,8 +5,8 @@ items it occurs in and its share of their BM25 weight, in blocks with the
 largest share of each.  Every training document is cut into overlapping
 passages, and each passage queries the index for all items of which it holds
 at least ``RETRIEVED`` of the weight.  Block-max WAND skips what can't reach
-that: passages whose words' best shares don't add up to it, then items, then
-blocks.  A retrieved item counts as contained if word sequences of both its
+that: passages in which rare words, and the most that common words give any
+item, don't add up to it for one item, then items, then blocks.  A retrieved item counts as contained if word sequences of both its
 question and its answer occur in the passage.
 """
 
@@ -31,6 +31,8 @@ OVERLAP = 0.6
 SEQUENCE_WORDS = 3
 LEAST_PASSAGE = 64
 BLOCK = 64
+#: Words in over this share of the items are common.
+COMMON = 0.02
 #: Benchmark text indexed at once; a larger benchmark is checked in parts.
 INDEX_BYTES = 32_000_000
 
@@ -85,6 +87,14 @@ class BenchmarkIndex:
         self.postings = dict(self.postings)
         self.blocks = {word: [max(shares[i : i + BLOCK]) for i in range(0, len(shares), BLOCK)] for word, (_, shares) in self.postings.items()}
         self.best = {word: max(maxima) for word, maxima in self.blocks.items()}
+        # Common words together give no item more than ``common_share``, which is
+        # far less than the sum of their best shares in different items.
+        shares = np.zeros(len(counts))
+        for word, (numbers, values) in self.postings.items():
+            if len(numbers) > COMMON * len(counts):
+                shares[numbers] += values
+        self.common_share = float(shares.max(initial=0.0))
+        self.rare = {word: share for word, share in self.best.items() if len(self.postings[word][0]) <= COMMON * len(counts)}
 
     def search(self, words: set[bytes], least: float = RETRIEVED) -> list[tuple[int, float]]:
         """(item number, share of its weight) of all items with at least ``least``."""
@@ -127,17 +137,28 @@ class BenchmarkIndex:
                 cursor[1] = bisect_left(numbers, next_number, cursor[1])
                 cursor[0] = numbers[cursor[1]] if cursor[1] < len(numbers) else end
 
+    def most_by_rare_words(self, words: set[bytes]) -> float:
+        """The largest share of its weight that rare words alone give an item."""
+        shares: dict[int, float] = {}
+        for word in self.rare.keys() & words:
+            for number, share in zip(*self.postings[word]):
+                shares[number] = shares.get(number, 0.0) + share
+        return max(shares.values(), default=0.0)
+
     def leaks(self, text: bytes) -> list[tuple]:
         """The items a text contains, each with its best passage, in order of item id."""
         words = plain_words(text)
-        best = self.best.get
-        bounds = np.concatenate(([0.0], np.cumsum(np.fromiter((best(w, 0.0) for w in words), np.float64, len(words)))))
+        rare, least = self.rare, RETRIEVED - self.common_share - 1e-6
+        bounds = np.concatenate(([0.0], np.cumsum(np.fromiter((rare.get(w, 0.0) for w in words), np.float64, len(words)))))
         starts = np.arange(0, max(1, len(words) - self.step), self.step)
-        reached = bounds[np.minimum(starts + 2 * self.step, len(words))] - bounds[starts] >= RETRIEVED - 1e-6
+        reached = bounds[np.minimum(starts + 2 * self.step, len(words))] - bounds[starts] >= least
         found: dict[int, tuple] = {}
         for start in starts[reached].tolist():
             passage = words[start : start + 2 * self.step]
-            candidates = self.search(set(passage))
+            distinct = set(passage)
+            if self.most_by_rare_words(distinct) < least:
+                continue
+            candidates = self.search(distinct)
             held = sequences(passage) if candidates else set()
             for number, score in candidates:
                 item = self.items[number]
