@@ -43,7 +43,7 @@ def _ordering_struct(time_col: str, tie_columns: Sequence[str], text_col: str |
     # A struct whose ascending order is "latest first": explicit null flags
     # make nulls sort last whatever Spark's null ordering inside structs is.
     t = F.col(time_col)
-    fields = [t.isNull().alias("t_null"), (-F.unix_micros(t)).alias("t_neg")]
+    fields = [t.isNull().alias("t_null"), (F.lit("1970-01-01").cast("timestamp_ntz") - t).alias("t_neg")]
     for i, c in enumerate(tie_columns):
         fields += [F.col(c).isNull().alias(f"m{i}_null"), F.col(c).alias(f"m{i}")]
     if text_col:

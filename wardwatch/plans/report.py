@@ -18,6 +18,7 @@ from wardwatch.operators import recency
 from wardwatch.operators.model import predict, predict_readings
 from wardwatch.operators.wards import with_display_name
 from wardwatch.plans.occupancy import trained_model
+from wardwatch.plans.readings import report_ward_list
 from wardwatch.schemas import MEASURES, READING_COLUMNS, SERVING_FEATURES
 from wardwatch.session import run_dir
 from wardwatch.sources.tables import read_table
@@ -67,12 +68,19 @@ def occupancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rows(read_table(spark, data_dir, "room_readings"), read_table(spark, data_dir, "wards"), model)
 
 
-def _pick(df: DataFrame, ward: str | None, col: str = "room_id") -> DataFrame:
-    # Rows whose ward equals ``ward``; with no ward asked for, the smallest one.
-    if ward:
-        return df.where(F.col(col) == F.lit(ward))
-    first = df.agg(F.min(col).alias(col))
-    return df.join(F.broadcast(first), col, "left_semi").select(*df.columns)
+def _ward_readings(spark: SparkSession, data_dir: str, ward: str | None) -> DataFrame:
+    """The stored readings of one ward's rooms; without a ward, of the first one by name.
+
+    The ward's rooms are found first, in the registry, so that only their
+    readings are aggregated and scored.
+    """
+    wards = read_table(spark, data_dir, "wards")
+    if not ward:
+        ward = report_ward_list(spark, data_dir).agg(F.min("room_id")).first()[0]
+    named = wards.where(F.col("ward_name") == F.lit(ward)).select("room_id")
+    # A room without a ward name in the registry goes by its own id.
+    unnamed = spark.range(1).select(F.lit(ward).alias("room_id")).join(wards.where(F.col("ward_name").isNotNull()), "room_id", "left_anti")
+    return read_table(spark, data_dir, "room_readings").join(named.union(unnamed), "room_id", "left_semi")
 
 
 def ward_page(spark: SparkSession, data_dir: str, ward: str | None = None) -> DataFrame:
@@ -80,21 +88,16 @@ def ward_page(spark: SparkSession, data_dir: str, ward: str | None = None) -> Da
 
     The rows are also written as JSON records, nulls included, for the page.
     """
-    page = _pick(occupancy_report(spark, data_dir), ward).select(*REPORT_COLUMNS)
+    page = report_rows(_ward_readings(spark, data_dir, ward), read_table(spark, data_dir, "wards"), trained_model(spark, data_dir)).select(*REPORT_COLUMNS)
     path = os.path.join(run_dir(spark, "ward_page"), "page")
     page.write.mode("overwrite").option("ignoreNullFields", False).json(path)
     return spark.read.schema(page.schema).json(path)
 
 
-def ward_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct ward names of the report, for the page's selector."""
-    return latest_named_readings(spark, data_dir).select(F.col("display_name").alias("room_id")).distinct()
-
-
 def select_ward(spark: SparkSession, data_dir: str, ward: str | None = None) -> DataFrame:
     """Latest readings of one ward's rooms with ward names and Celsius (no scoring)."""
-    rows = report_layout(latest_named_readings(spark, data_dir), False)
-    return _pick(rows, ward)
+    latest = recency.latest_per_room(recency.with_reading_time(_ward_readings(spark, data_dir, ward)), READING_COLUMNS)
+    return report_layout(with_display_name(latest, read_table(spark, data_dir, "wards")), False)
 
 
 def ward_occupancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,6 @@ LIGHT = FeedSpec("luxmeter", (("room_id", "string"), ("timestamp", "string"), ("
 THERMO = FeedSpec("smartthermo", (("timestamp", "string"), ("room_id", "string"), ("temperature", "double")))
 
 FEEDS: tuple[FeedSpec, ...] = (MOISTURE, CARBON, LIGHT, THERMO)
-FEEDS_BY_TOPIC = {f.topic: f for f in FEEDS}
 
 # The five measures of a merged reading, in storage order.
 MEASURES = ("humidity", "humidity_ratio", "co2", "light_level", "temperature")
@@ -55,13 +54,9 @@ READINGS_DDL = (
     "co2 decimal(10,6), light_level decimal(10,6), temperature decimal(10,6)"
 )
 
-# Text formats of reading times: on the wire (ISO minute) and at rest.
-WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-WIRE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
-STORED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-STORED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-# File-name form of a minute tick (no colons, which many file systems reject).
-FILE_TICK_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
+# Shapes of reading-time texts: on the wire and at rest.
+WIRE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
+STORED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Training features of the occupancy model, in training-file order.
 FEATURES = ("temperature", "humidity", "light", "co2", "humidity_ratio")
@@ -82,7 +77,6 @@ DEFAULT_WARD_NAMES = {
     "bathroom": "Private Ward",
     "bedroom": "CCU",
 }
-DEFAULT_ROOMS = ("kitchen", "bedroom", "bathroom", "living_room")
 
 # Status names shown for the two occupancy classes.
 OCCUPANCY_LABELS = {0: "Not Occupied", 1: "Occupied"}

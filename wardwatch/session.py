@@ -68,6 +68,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself made in this run."""
+    files, location = _file_system(spark, path)
+    files.delete(location, True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
     return make_folder(spark, os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}"))

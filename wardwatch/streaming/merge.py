@@ -77,7 +77,7 @@ def watermarked_feeds(records: DataFrame, delay: str) -> list[DataFrame]:
     out = []
     for spec in FEEDS:
         df = decode_feed(records, spec)
-        df = df.withColumn("event_time", parse_wire_time("timestamp")).where(F.col("event_time").isNotNull() & F.col("room_id").isNotNull())
+        df = df.withColumn("event_time", parse_wire_time("timestamp").cast("timestamp")).where(F.col("event_time").isNotNull() & F.col("room_id").isNotNull())
         out.append(df.withWatermark("event_time", delay).select("event_time", *JOIN_KEYS, *spec.measures))
     return out
 

@@ -22,7 +22,7 @@ from wardwatch.operators.wards import with_display_name
 from wardwatch.plans.occupancy import trained_model
 from wardwatch.plans.report import REPORT_COLUMNS, report_layout
 from wardwatch.schemas import READING_COLUMNS
-from wardwatch.session import is_folder, run_dir
+from wardwatch.session import is_folder, remove_folder, run_dir
 from wardwatch.sources.tables import read_stream_table, read_table
 from wardwatch.streaming.runner import run_until_caught_up
 
@@ -68,8 +68,11 @@ def status_updater(spark: SparkSession, wards: DataFrame, model: PipelineModel,
     previous version's rows of unchanged rooms plus the rescored changed
     rooms.  The previous version is the newest one older than the batch, so
     a replayed batch recomputes the same version and overwrites it; readers
-    always take the newest version.
+    always take the newest version.  Of the versions that this run wrote, the
+    two newest stay, so a reader that has just begun can finish.
     """
+    written: list[str] = []
+
     def update(changed: DataFrame, batch_id: int) -> None:
         # The rescored rooms are staged first, so the merge below reads plain
         # files rather than two branches of the same micro-batch plan.
@@ -81,7 +84,12 @@ def status_updater(spark: SparkSession, wards: DataFrame, model: PipelineModel,
         if previous is not None:
             kept = previous.join(fresh.select("source_room_id"), "source_room_id", "left_anti")
             fresh = kept.select(*REPORT_COLUMNS).unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(os.path.join(status_root, f"{STATUS_VERSION}={batch_id}"))
+        version = os.path.join(status_root, f"{STATUS_VERSION}={batch_id}")
+        fresh.write.mode("overwrite").parquet(version)
+        remove_folder(spark, staged)
+        written.append(version)
+        if len(written) > 2:
+            remove_folder(spark, written.pop(0))
     return update
 
 
