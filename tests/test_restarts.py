@@ -1,6 +1,8 @@
 """Streaming jobs on table folders: any path form, restarts, and tables without rows."""
 
 import os
+from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -21,14 +23,31 @@ def test_a_second_call_reads_only_what_landed_since(spark, scratch, scheme):
             os.link(os.path.join(table, "a", name), os.path.join(table, name))
     merged = lambda: merge.sensor_merge_stream(spark, scheme + scratch, state=f"{scratch}/merge", table=f"restarted_{len(scheme)}").count()
     scanned = lambda: ingest.topic_stream_scan(spark, scheme + scratch, state=f"{scratch}/scan").count()
-    newest = lambda: ingest.rate_limited_topic_stream(spark, scheme + scratch, state=f"{scratch}/newest").count()
-    assert (merged(), scanned(), newest()) == (1, 1, 0)
-    assert (merged(), scanned(), newest()) == (1, 1, 0)
+    assert (merged(), scanned()) == (1, 1)
+    assert (merged(), scanned()) == (1, 1)
     spark.createDataFrame(reading_records(10, 2), RECORD_DDL).coalesce(1).write.mode("append").parquet(os.path.join(scratch, "new"))
     for name in os.listdir(os.path.join(scratch, "new")):
         if name.endswith(".parquet"):
             os.link(os.path.join(scratch, "new", name), os.path.join(table, name))
-    assert (merged(), scanned(), newest()) == (2, 2, 1)
+    assert (merged(), scanned()) == (2, 2)
+
+
+def test_a_rate_limited_stream_skips_the_backlog_and_keeps_its_start(spark, scratch):
+    def landing(first_id, day, n):
+        rows = [(first_id + i, topic, i % 2, first_id + i, None, b"{}", datetime(2024, 12, day)) for i in range(n) for topic in ("luxmeter", "carbonsense")]
+        spark.createDataFrame(rows, RECORD_DDL).coalesce(1).write.mode("append").parquet(os.path.join(scratch, "feed_messages.parquet"))
+
+    def admitted(start):
+        rows = ingest.rate_limited_topic_stream(spark, scratch, start=start, cap=3, state=f"{scratch}/state").collect()
+        assert max(Counter((r["topic"], r["micro_batch"]) for r in rows).values(), default=0) <= 3
+        return sorted(r["record_id"] for r in rows if r["topic"] == "luxmeter")
+
+    landing(0, 10, 5)
+    assert admitted("2024-12-20 00:00:00") == []
+    landing(100, 20, 11)
+    landing(200, 19, 2)
+    assert admitted("2024-12-31 00:00:00") == list(range(100, 111))
+    assert admitted("2024-12-31 00:00:00") == list(range(100, 111))
 
 
 def test_tables_without_rows_give_no_records(spark, scratch):

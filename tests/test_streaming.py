@@ -3,8 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from wardwatch.operators import align
 from wardwatch.operators.decode import stored_form
 from wardwatch.operators.model import fit_forest
@@ -92,18 +90,3 @@ def test_current_status_keeps_newest_and_equals_report(spark, scratch):
     assert got == {"kitchen": "2024-01-01 08:05:00", "h01-icu-101": "2024-01-01 08:02:00"}
     start_current_status(stream_of(spark, landing, READINGS_DDL, maxFilesPerTrigger=1), wards, model, status_root, ck)
     assert read_status(spark, status_root).count() == 2
-
-
-def test_stream_started_at_newest_offsets_admits_only_new_records(spark, scratch):
-    from wardwatch.sources.topics import after_high_water_marks
-    from wardwatch.streaming.runner import run_until_caught_up
-
-    landing = os.path.join(scratch, "landing")
-    land(spark, landing, "backlog", reading_records(0, 1))
-    marks = spark.read.option("recursiveFileLookup", "true").parquet(landing).groupBy("topic", "topic_partition").agg(F.max("topic_offset").alias("_high"))
-    marks = spark.createDataFrame(marks.collect(), marks.schema)
-    land(spark, landing, "new", reading_records(10, 2))
-    out, ck = os.path.join(scratch, "admitted"), os.path.join(scratch, "ck")
-    run_until_caught_up(after_high_water_marks(stream_of(spark, landing, maxFilesPerTrigger=1), marks), None, ck, sink_path=out)
-    admitted = sorted(r.record_id for r in spark.read.parquet(out).collect())
-    assert admitted == [10, 11, 12, 13]

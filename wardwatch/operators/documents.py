@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.functions.times import parse_wire_time
 from wardwatch.operators.decode import is_json_object, json_values, text_field
 
 # Characters stripped from both ends of a snapshot body and of each of its lines.
@@ -33,6 +34,20 @@ def measurement_rows(responses: DataFrame) -> DataFrame:
                        F.col("_m.timestamp").alias("timestamp"), F.col("_m.light_level").alias("light_level"))
 
 
+def skipped_measurements(responses: DataFrame, records: DataFrame) -> DataFrame:
+    """(room_id, timestamp, light_level) of polled histories that ``records`` lack.
+
+    ``records`` are decoded luxmeter records; room and time texts are compared
+    exactly.  Of several values for one time, the last polled counts.  Values
+    that aren't finite and times that don't parse are left out.
+    """
+    rows = responses.where(F.col("room_id").isNotNull()).select("room_id", "polled_at", "response_id", F.posexplode("measurements").alias("pos", "m"))
+    usable = parse_wire_time(F.col("m.timestamp")).isNotNull() & (F.abs(F.col("m.light_level")) < float("inf"))
+    newest = F.max(F.struct("polled_at", "response_id", "pos", F.col("m.light_level").alias("light_level")))["light_level"]
+    found = rows.where(usable).groupBy("room_id", F.col("m.timestamp").alias("timestamp")).agg(newest.alias("light_level"))
+    return found.join(records.select("room_id", "timestamp"), ["room_id", "timestamp"], "left_anti")
+
+
 def csv_objects(listing: DataFrame, suffix: str = ".csv") -> DataFrame:
     """Objects whose key ends with ``suffix`` exactly (case-sensitive)."""
     return listing.where(F.col("object_key").endswith(suffix))

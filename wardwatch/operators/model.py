@@ -111,15 +111,15 @@ def predict_readings(model: PipelineModel, readings: DataFrame, out_col: str = "
     return predict(model, readings, SERVING_FEATURES, out_col)
 
 
-def class_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction", extra: Sequence[Column] = ()) -> DataFrame:
+def class_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction", extra: Sequence[Column] = (), by: Sequence[str] = ()) -> DataFrame:
     """TP, FP, FN, TN and precision, recall and F1 of class 1 in one aggregation.
 
     A ratio whose denominator is 0 is 0.  Rows with a null label or prediction
     count in none of the four cells.  ``extra`` aggregates are computed in the
-    same pass and returned first.
+    same pass and returned first.  With ``by``, there is one row per group.
     """
     y, p = F.col(label).cast("int"), F.col(prediction).cast("int")
-    counts = df.agg(
+    counts = df.groupBy(*by).agg(
         F.count_if((y == 1) & (p == 1)).alias("tp"),
         F.count_if((y == 0) & (p == 1)).alias("fp"),
         F.count_if((y == 1) & (p == 0)).alias("fn"),

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.times import parse_wire_time, seconds_between
 from wardwatch.functions.values import fahrenheit_to_celsius, ward_name
-from wardwatch.operators import align, recency
-from wardwatch.operators.decode import DECODED_COLUMNS, decode_records, is_json_object_after_decode, json_text, stored_form
+from wardwatch.operators import align, gaps, recency
+from wardwatch.operators.decode import DECODED_COLUMNS, decode_feed, decode_records, is_json_object_after_decode, json_text, stored_form
+from wardwatch.operators.documents import skipped_measurements
+from wardwatch.operators.fanout import feed_message
 from wardwatch.operators.validation import allowlist_check, classify_records
-from wardwatch.schemas import FEEDS, MEASURES, READING_COLUMNS
+from wardwatch.schemas import FEEDS, LIGHT, MEASURES, READING_COLUMNS
 from wardwatch.session import run_dir
 from wardwatch.sinks.tables import publish_version, write_and_read, write_rejects
+from wardwatch.sinks.topics import publish_to_archive
 from wardwatch.sources.tables import read_table
 
 
@@ -63,7 +66,7 @@ def parse_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading-time text with its strictly parsed timestamp."""
     texts = decode_records(messages(spark, data_dir)).select(F.col("timestamp").alias("timestamp_text"))
     texts = texts.where(F.col("timestamp_text").isNotNull()).distinct()
-    return texts.select("timestamp_text", parse_wire_time("timestamp_text").alias("event_time"))
+    return texts.select("timestamp_text", parse_wire_time("timestamp_text").cast("timestamp").alias("event_time"))
 
 
 def feed_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +123,8 @@ def feed_coverage_by_room(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count records per topic by first defect; defective records go to quarantine.
 
-    One classification pass writes only the defective records (partitioned
-    by topic and reason).  Their counts come from that small table; ``ok``
+    One classification pass writes only the defective records (with
+    their reasons).  Their counts come from that small table; ``ok``
     counts are each topic's total, which needs only the topic column and no
     JSON parsing, less its defects.  Nothing as large as the archive is
     cached or written twice.
@@ -196,7 +199,7 @@ def latest_ward_readings_celsius(records: DataFrame) -> DataFrame:
     merged = align.merge_feeds(records, how="inner")
     timed = merged.withColumn("ts", parse_wire_time("timestamp")).withColumn(recency.TIME, F.col("ts"))
     latest = recency.latest_per_room(timed, ["ts", "room_id", "timestamp", *MEASURES])
-    return latest.select("ts", ward_name("room_id").alias("room_id"), *[m for m in MEASURES if m != "temperature"],
+    return latest.select(F.col("ts").cast("timestamp").alias("ts"), ward_name("room_id").alias("room_id"), *[m for m in MEASURES if m != "temperature"],
                          fahrenheit_to_celsius("temperature").alias("temperature"))
 
 
@@ -209,3 +212,26 @@ def merge_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     conformed = stored_form(align.merge_feeds(messages(spark, data_dir), how="inner"))
     rejected = conformed.where(F.col("reject_reason").isNotNull())
     return rejected.groupBy(F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def gap_filled_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds merged without losing a reading when one sensor's message is missing.
+
+    One row per room and reading time found in any feed; each measure is its
+    last sound value of the 15 minutes up to then.
+    """
+    return gaps.carried_forward(gaps.sound_values(messages(spark, data_dir)))
+
+
+def light_history_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Light readings that polling skipped, recovered from the polled histories.
+
+    Polling forwards a document's last measurement only.  The others that the
+    topic lacks are published as luxmeter records keyed by room, under the
+    run's folder, so that they can still be merged.
+    """
+    missed = skipped_measurements(read_table(spark, data_dir, "light_responses"), decode_feed(messages(spark, data_dir), LIGHT))
+    root = run_dir(spark, "light_history_recovery")
+    missed = write_and_read(missed, os.path.join(root, "recovered"))
+    publish_to_archive(missed.select(F.lit(LIGHT.topic).alias("topic"), F.encode("room_id", "UTF-8").alias("msg_key"), F.encode(feed_message(LIGHT), "UTF-8").alias("msg_value")), os.path.join(root, "topics"))
+    return missed

@@ -9,20 +9,30 @@ from __future__ import annotations
 
 import os
 import threading
+from itertools import product
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardwatch.functions.times import parse_stored_time
 from wardwatch.functions.values import occupancy_label
+from wardwatch.operators.drift import feature_drift, value_counts
 from wardwatch.operators.model import class_metrics, complete_rows, fit_forest, is_test_row, predict, predict_readings, with_split
-from wardwatch.schemas import FEATURES, LABEL, READING_COLUMNS
+from wardwatch.operators.switching import switch_commands
+from wardwatch.schemas import FEATURES, LABEL, MEASURES, READING_COLUMNS
 from wardwatch.session import run_dir
+from wardwatch.sinks.tables import write_and_read, write_table
 from wardwatch.sources.tables import read_table
 
 TRAINING_COLUMNS = ("date",) + FEATURES + (LABEL,)
 TRAINING_TYPES = {"date": "string", **{f: "double" for f in FEATURES}, LABEL: "int"}
 
+# Forest settings that cross-validation compares, and how.
+DEPTHS, BINS, FOLDS, PARALLEL_FITS = (10, 20), (32, 128), 3, 4
+
 _models: dict[tuple[str, str], tuple[PipelineModel, PipelineModel, DataFrame]] = {}
 _lock = threading.Lock()
 
@@ -160,3 +170,51 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "occupancy_samples").where(F.col(LABEL).isNotNull() & F.col("light").isNotNull())
     scored = df.select(F.col(LABEL).alias("label"), F.when(F.col("light") >= 300, 1).otherwise(0).alias("prediction"))
     return class_metrics(scored)
+
+
+def room_switching_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On and off commands for each room's appliances, from its predicted occupancy.
+
+    Of several readings of a room at one time, the one with the smallest
+    measures counts.  Readings without a room, time or feature are left out.
+    """
+    usable = F.col("room_id").isNotNull() & parse_stored_time("timestamp").isNotNull()
+    rows = complete_rows(read_table(spark, data_dir, "room_readings").where(usable), MEASURES, None)
+    single = rows.groupBy("room_id", "timestamp").agg(F.min(F.struct(*MEASURES)).alias("r")).select("room_id", "timestamp", "r.*")
+    scored = predict_readings(trained_model(spark, data_dir), single).select("room_id", "timestamp", "prediction")
+    return switch_commands(write_and_read(scored, os.path.join(run_dir(spark, "room_switching_history"), "scored")))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings against the training samples, feature by feature.
+
+    A growing distance shows that the occupancy model no longer fits its input.
+    """
+    counts = value_counts(read_table(spark, data_dir, "occupancy_samples"), read_table(spark, data_dir, "room_readings"))
+    return feature_drift(counts, os.path.join(run_dir(spark, "feature_drift_report"), "counts"))
+
+
+def forest_setting_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated scores of the forest's depth and bins; ``chosen`` marks the best.
+
+    The training rows are dealt into folds by their date, so repeated rows
+    stay together, and the held-out test rows are never read.  Each setting
+    predicts every fold with a forest fitted on the others.
+    """
+    root = run_dir(spark, "forest_setting_selection")
+    train, _ = _train_test(spark, data_dir)
+    dealt = train.select(*FEATURES, LABEL, F.pmod(F.xxhash64("date"), F.lit(FOLDS)).alias("fold"))
+
+    def predict_fold(case: tuple[int, int, int]) -> None:
+        depth, bins, fold = case
+        model = fit_forest(dealt.where(F.col("fold") != fold), maxDepth=depth, maxBins=bins)
+        scored = predict(model, dealt.where(F.col("fold") == fold))
+        rows = scored.select(F.lit(depth).alias("max_depth"), F.lit(bins).alias("max_bins"), F.col(LABEL).alias("label"), "prediction")
+        write_table(rows, os.path.join(root, f"part={depth}-{bins}-{fold}"))
+
+    with ThreadPool(PARALLEL_FITS) as pool:
+        pool.map(inheritable_thread_target(spark)(predict_fold), list(product(DEPTHS, BINS, range(FOLDS))), chunksize=1)
+    scored = spark.read.schema("max_depth int, max_bins int, label int, prediction int").parquet(root)
+    scores = class_metrics(scored, extra=[F.count("*").alias("n_rows")], by=("max_depth", "max_bins"))
+    best = Window.partitionBy(F.lit(1)).orderBy(F.desc("f1"), "max_depth", "max_bins")
+    return scores.select("max_depth", "max_bins", "n_rows", "f1", "precision", "recall", (F.row_number().over(best) == 1).alias("chosen"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.functions.times import file_tick, format_stored_time, minute_tick, parse_stored_time, format_wire_time
+from wardwatch.functions.times import epoch_seconds, file_tick, format_stored_time, format_wire_time, hour_start, minute_tick, parse_stored_time
 from wardwatch.functions.values import fahrenheit_to_celsius
 from wardwatch.operators import recency
 from wardwatch.operators.fanout import feed_records, split_by_feed
@@ -160,7 +160,7 @@ def room_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     room or no parseable time are left out.
     """
     df = readings(spark, data_dir).where(F.col("room_id").isNotNull() & F.col(recency.TIME).isNotNull())
-    minutes = df.select("room_id", F.to_date(recency.TIME).alias("day"), F.date_trunc("minute", recency.TIME).alias("m")).distinct()
+    minutes = df.select("room_id", F.to_date(recency.TIME).alias("day"), minute_tick(recency.TIME).alias("m")).distinct()
     per_day = minutes.groupBy("room_id", "day").agg(F.count(F.lit(1)).alias("minutes"))
     return per_day.withColumn("uptime", F.col("minutes") / F.lit(1440.0))
 
@@ -173,9 +173,24 @@ def stale_rooms(spark: SparkSession, data_dir: str, max_lag_minutes: float = 15.
     """
     df = readings(spark, data_dir).where(F.col("room_id").isNotNull() & F.col(recency.TIME).isNotNull())
     last = df.groupBy("room_id").agg(F.max(recency.TIME).alias("_last"))
-    newest = df.agg(F.unix_micros(F.max(recency.TIME)).alias("t")).first()["t"]
+    newest = df.agg(epoch_seconds(F.max(recency.TIME)).alias("t")).first()["t"]
     if newest is None:
         return last.select("room_id", F.lit(None).cast("string").alias("last_seen"), F.lit(None).cast("double").alias("minutes_behind")).where(F.lit(False))
-    lag = (F.lit(newest) - F.unix_micros("_last")) / F.lit(60e6)
+    lag = (F.lit(newest) - epoch_seconds("_last")) / F.lit(60.0)
     out = last.select("room_id", format_stored_time("_last").alias("last_seen"), lag.alias("minutes_behind"))
     return out.where(F.col("minutes_behind") > F.lit(max_lag_minutes))
+
+
+def ward_climate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ward and hour: rooms, distinct readings and mean measures, temperature in Celsius.
+
+    Readings are reduced to one row per room and hour before the registry
+    join, so trends can be drawn without scanning every reading.
+    """
+    rows = readings(spark, data_dir).where(F.col("room_id").isNotNull() & F.col(recency.TIME).isNotNull()).select(*READING_COLUMNS, recency.TIME).distinct()
+    sums = [a for m in MEASURES for a in (F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_n"))]
+    per_room = rows.groupBy("room_id", hour_start(recency.TIME).alias("hour")).agg(F.count("*").alias("n"), *sums)
+    named = with_display_name(per_room, read_table(spark, data_dir, "wards"), out_col="ward")
+    mean = lambda m: F.try_divide(F.sum(f"{m}_sum").cast("double"), F.sum(f"{m}_n"))
+    hourly = named.groupBy("ward", "hour").agg(F.count("*").alias("rooms"), F.sum("n").alias("readings"), *[mean(m).alias(m) for m in MEASURES])
+    return hourly.withColumn("temperature", fahrenheit_to_celsius("temperature"))
