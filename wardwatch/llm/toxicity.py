@@ -30,7 +30,9 @@ VOCABULARY = 4_000
 LEAST_EVIDENCE = 12.0
 LEAST_DOCUMENTS = 3
 HELD_OUT_FOLDS = 5
-STEPS, RATE, SHRINK, SWAP_PENALTY = 400, 0.1, 2e-4, 1.0
+STEPS, RATE, SHRINK, SWAP_PENALTY = 400, 0.1, 1e-4, 1.0
+#: Share of a document's words that each fitting step sees, see ``fit``.
+SEEN_WORDS = 0.8
 
 #: Interchangeable identity terms; each set has neutral words of its kind.
 IDENTITY_TERMS = (
@@ -98,14 +100,21 @@ def fit(rows: np.ndarray, words: np.ndarray, toxic: np.ndarray, n_words: int, sw
     """(weights, bias) of the regularised logistic regression.
 
     Document ``rows[i]`` has word ``words[i]``; ``swaps`` are (word, other,
-    times).  Fitted by Adam over all documents at once, so it is repeatable.
+    times).  Fitted by Adam over all documents at once.  Each step hides some
+    words at random, so that abusive words that mostly occur together each
+    learn to tell on their own.  The random numbers are seeded, and the words
+    sorted, so the fit is repeatable.
     """
     n = len(toxic)
+    order, random = np.lexsort((words, rows)), np.random.default_rng(1)
+    all_rows, all_words = rows[order], words[order]
     a, b, times = (np.array(v, kind) for v, kind in zip(zip(*swaps), (int, int, float))) if swaps else (np.empty(0, int), np.empty(0, int), np.empty(0))
     rate = min(max(toxic.mean(), 0.5 / n), 1 - 0.5 / n)
     at = np.append(np.zeros(n_words), np.log(rate / (1 - rate)))
     mean, square = np.zeros(n_words + 1), np.zeros(n_words + 1)
     for step in range(1, STEPS + 1):
+        seen = random.random(len(order)) < SEEN_WORDS
+        rows, words = all_rows[seen], all_words[seen]
         z = at[-1] + np.bincount(rows, at[words], n)
         error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic) / n
         change = 2 * SWAP_PENALTY * times * (at[a] - at[b]) / n
