@@ -86,7 +86,15 @@ def test_documents_of_a_class_share_the_smallest_id(spark):
     assert got == [(-1, 3), (2, 2), (2, 2), (3, 3), (5, 3), (7, 7), (8, 2), (9, 3), (11, 2)]
     kept = one_per_class(df)
     assert kept.columns == df.columns
-    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, 2, 3, 7]
+    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [2, 3, 7]
+
+
+def test_one_row_of_each_class_stays_even_where_ids_repeat_or_lack(spark):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(500)) for letter in "abc")
+    # Id 5 has a copy of id 1's text and a text of its own, which must not go with the copy.
+    rows = [(1, a), (5, a), (5, b), (5, b), (None, b), (None, c), (None, c)]
+    kept = one_per_class(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"] or -1, r["text"][0]) for r in kept) == [(-1, "c"), (1, "a"), (5, "b")]
 
 
 def test_an_empty_table_has_no_classes(spark):

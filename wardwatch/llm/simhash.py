@@ -22,12 +22,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wardwatch.llm.components import component_roots, cut
 from wardwatch.llm.texts import text_column
+from wardwatch.session import run_dir
+from wardwatch.sinks.tables import write_and_read
 from wardwatch.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -198,6 +200,12 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS, bucket: int
                    .mapInArrow(_links_of_sorted(radius), "value bigint, other bigint").distinct())
 
 
+def _with_roots(distinct: DataFrame, radius: int) -> DataFrame:
+    """``distinct`` (one row per fingerprint ``value``) with the ``root`` that all fingerprints of a class share."""
+    roots = component_roots(fingerprint_links(distinct.select("value"), radius))
+    return distinct.join(roots.withColumnRenamed("node", "value"), "value", "left").withColumn("root", F.coalesce("root", "value"))
+
+
 def near_duplicate_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row of ``documents`` (doc_id, text).
 
@@ -207,25 +215,27 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = SHINGLE_WO
     is null if no row of the class has one.  Repeated rows are kept.
     """
     prints = cut(documents.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("value")))
-    distinct = prints.groupBy("value").agg(F.min("doc_id").alias("first_id"))
-    roots = component_roots(fingerprint_links(distinct.select("value"), radius))
-    rooted = distinct.join(roots.withColumnRenamed("node", "value"), "value", "left").select("value", "first_id", F.coalesce("root", "value").alias("root"))
+    rooted = _with_roots(prints.groupBy("value").agg(F.min("doc_id").alias("first_id")), radius)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = cut(rooted.join(smallest, "root").select("value", "component_id"))
     return prints.join(classes, "value").select("doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_per_class(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``documents`` with one document of each near-duplicate class, all columns kept.
+    """``documents`` with one row of each near-duplicate class, all columns kept.
 
-    The smallest doc_id stays.  Of rows with one doc_id, one stays; rows
-    without a doc_id stay, as no decision can name them.
+    The row with the smallest doc_id stays, and one without doc_id only if its
+    class has no other.  Rows are told apart by a number of their own, so
+    different texts under one doc_id are judged separately.
     """
-    classes = near_duplicate_classes(documents, shingle_words, radius)
-    copies = classes.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    kept = documents.join(copies, documents["doc_id"] == copies["copy_id"], "left_anti")
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("nth row of this id", nth).where("doc_id IS NULL OR `nth row of this id` = 1").drop("nth row of this id")
+    numbered = documents.select(F.struct("*").alias("document"), fingerprint_column(F.col("text"), shingle_words).alias("value"), F.monotonically_increasing_id().alias("row"))
+    # Written, as the numbers must not change between the two uses.
+    numbered = write_and_read(numbered, f"{run_dir(documents.sparkSession, 'near-duplicates')}/numbered")
+    doc_id = F.col("document.doc_id")
+    first = F.min(F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")).alias("first")
+    rooted = _with_roots(numbered.groupBy("value").agg(first), radius)
+    chosen = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return numbered.join(chosen, "row", "left_semi").select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
