@@ -43,11 +43,11 @@ def test_insults_are_found_and_groups_are_not(spark):
     assert kept.where("doc_id IS NULL").count() == 1
 
 
-def test_an_insult_tells_alone_after_training_on_several_together(spark):
+def test_an_insult_tells_alone_after_training_on_pairs(spark):
     rng = random.Random(4)
     # Made up for the test.
     insults = ["idiot", "scum", "moron", "loser", "trash", "clown"]
-    rows = [(i, " ".join(rng.choices(FILLER, k=30) + (rng.sample(insults, 3) if i % 8 == 0 else [])), int(i % 8 == 0)) for i in range(1600)]
+    rows = [(i, " ".join(rng.choices(FILLER, k=30) + (rng.sample(insults, 2) if i % 8 == 0 else [])), int(i % 8 == 0)) for i in range(1600)]
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     model = train(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
     single = spark.createDataFrame([(f"word1 {w} word2",) for w in insults], "text string")
