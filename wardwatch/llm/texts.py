@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,8 +15,8 @@ from pyspark.sql.types import StructType
 #: Maps ASCII bytes other than digits and letters to blanks, and A-Z to a-z.
 PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
-#: Texts handed to an operator at once hold about this many bytes, or one text.
-SLICE_BYTES = 8_000_000
+#: Texts handed to an operator at once hold at most this many bytes, or are one text.
+SLICE_BYTES = 2_000_000
 
 TextFunction = Callable[[list[bytes]], list]
 
@@ -30,17 +32,18 @@ def utf8(column: pa.Array) -> list[bytes]:
 
 
 def slices(column: pa.Array) -> Iterator[list[bytes]]:
-    """The texts in runs of about ``SLICE_BYTES``, so long texts don't add up."""
-    run: list[bytes] = []
-    size = 0
-    for text in utf8(column):
-        run.append(text)
-        size += len(text)
-        if size >= SLICE_BYTES:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
+    """The texts in runs of up to ``SLICE_BYTES``, or one longer text.
+
+    Only one run at a time is turned into Python objects, so a batch of long
+    texts doesn't add up in memory.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(column):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield utf8(column.slice(at, end - at))
+        at = end
 
 
 def text_column(build: Callable[[], TextFunction], schema: str) -> Callable[[Column], Column]:
