@@ -42,3 +42,18 @@ def test_noise_is_rejected_and_prose_is_kept(spark):
     assert got[901]["base_failed"] and got[901]["n_repeat_words"] == 200
     assert got[902]["n_words"] == 0 and got[902]["base_failed"] and got[903]["base_failed"]
     assert quality_verdicts(df.limit(0), TOKENIZERS).count() == 0
+
+
+def test_few_long_documents_are_judged_by_shorter_ones(spark):
+    rng = random.Random(7)
+    vocabulary = "the quick brown fox jumps over a lazy dog while seven old friends talk about good weather and long walks near quiet rivers in early spring".split()
+    prose = lambda size: " ".join(rng.choices(vocabulary, k=size))
+    # Table-like noise, made up for the test: most of the longest documents are of this kind.
+    noise = lambda size: " ".join(rng.choice("&%$#") * 3 + rng.choice(vocabulary)[:2] for _ in range(size))
+    rows = [(i, prose(150), "en") for i in range(100)] + [(200 + i, noise(2000), "en") for i in range(6)] + [(300 + i, prose(2000), "en") for i in range(3)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = {r["doc_id"]: r for r in quality_verdicts(df, TOKENIZERS).collect()}
+    assert not any(got[i]["base_failed"] for i in (*range(200, 206), *range(300, 303)))
+    assert not any(got[i]["kept"] for i in range(200, 206)) and all(got[i]["kept"] for i in range(300, 303))
+    handful = quality_verdicts(df.where("doc_id >= 200 OR doc_id < 20"), TOKENIZERS)
+    assert handful.where("kept").count() == 29

@@ -7,7 +7,9 @@ a vocabulary was made for lies in a narrow band; symbol noise, wrong encodings
 and endless repetition lie outside.  As the bands differ by language and
 narrow with length, they are learned from all documents of a language and a
 length class: a measure further than ``REACH`` quartile ranges outside the
-middle half rejects a document.
+middle half rejects a document.  A class with few documents borrows the band of
+the next shorter one: longer text varies less, so that band is wide enough,
+while a band of longer text would reject good short ones.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import os
 
 import numpy as np
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.llm.components import cut
@@ -32,7 +34,7 @@ MOST_REPEATED = 0.2
 REACH = 3.0
 #: A band is at least this share of the median wide on either side.
 LEAST_WIDTH = 0.03
-#: Groups with fewer documents use the band of their length class alone.
+#: No band is made from fewer documents.
 LEAST_DOCUMENTS = 50
 REMEMBERED = 250_000
 
@@ -122,10 +124,17 @@ def measure_column(text: Column, tokenizer_dir: str) -> Column:
 
 
 def _fences(measured: DataFrame, *by: str) -> DataFrame:
-    """The band of each measure, and the documents behind it, by the columns ``by``."""
-    quartiles = measured.groupBy(*by).agg(F.count("*").alias("n"), *[F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(m) for m in MEASURES])
+    """The ``band`` of each measure by the columns ``by`` and ``length_class``.
+
+    Classes with under ``LEAST_DOCUMENTS`` documents get the band of the next
+    shorter class that has enough, and are left out if there is none.
+    """
+    quartiles = measured.groupBy(*by, "length_class").agg(F.count("*").alias("n"), *[F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(m) for m in MEASURES])
     width = lambda m: F.greatest(REACH * (F.col(m)[2] - F.col(m)[0]), LEAST_WIDTH * F.col(m)[1])
-    return quartiles.select(*by, "n", *[F.struct((F.col(m)[0] - width(m)).alias("low"), (F.col(m)[2] + width(m)).alias("high")).alias(m) for m in MEASURES])
+    band = F.struct(*[F.struct((F.col(m)[0] - width(m)).alias("low"), (F.col(m)[2] + width(m)).alias("high")).alias(m) for m in MEASURES])
+    shorter = Window.partitionBy(*by).orderBy("length_class")
+    filled = F.last(F.when(F.col("n") >= LEAST_DOCUMENTS, band), ignorenulls=True).over(shorter)
+    return quartiles.select(*by, "length_class", filled.alias("band")).where("band IS NOT NULL")
 
 
 def quality_verdicts(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
@@ -133,22 +142,24 @@ def quality_verdicts(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
 
     ``base_failed``: under ``LEAST_WORDS`` words, or over ``MOST_REPEATED`` of
     them in repeated windows.  ``kept``: not failed, and every tokenizer
-    measure inside the band of its language and length class.  Null texts have
-    no words and fail; documents without ``lang`` form a group of their own.
+    measure inside the band of its language and length class, or of all
+    languages where its own has too few documents up to that length.  Without
+    any band nothing speaks against a document.  Null texts have no words and
+    fail; documents without ``lang`` form a group of their own.
     """
     length_class = F.floor(F.log2(F.col("n_tokens") + 1)).cast("int")
     measured = cut(documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("language"), measure_column(F.col("text"), tokenizer_dir).alias("fields"))
                             .select("doc_id", "language", "fields.*").withColumn("length_class", length_class))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     sound = measured.where(~failed)
-    own = _fences(sound, "language", "length_class").where(F.col("n") >= LEAST_DOCUMENTS)
-    # A length class is a power of two of a 64-bit number, so these are 64 rows at most.
-    general = _fences(sound, "length_class").select("length_class", *[F.col(m).alias(f"general_{m}") for m in MEASURES])
-    judged = measured.join(own.drop("n").select("language", "length_class", *[F.col(m).alias(f"own_{m}") for m in MEASURES]), ["language", "length_class"], "left").join(F.broadcast(general), "length_class", "left")
+    # A length class is a power of two of a 64-bit number, so these are 64 rows at most, and 64 for each language.
+    general = _fences(sound).withColumnRenamed("band", "general")
+    own = _fences(sound, "language").withColumnRenamed("band", "own")
+    judged = measured.join(F.broadcast(own), ["language", "length_class"], "left").join(F.broadcast(general), "length_class", "left")
+    band = F.coalesce("own", "general")
     inside = F.lit(True)
     for m in MEASURES:
-        band = F.coalesce(f"own_{m}", f"general_{m}")
-        inside = inside & F.coalesce(F.col(m).between(band["low"], band["high"]), F.lit(True))
+        inside = inside & F.coalesce(F.col(m).between(band[m]["low"], band[m]["high"]), F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & inside).alias("kept"), "n_tokens", *MEASURES)
 
 
