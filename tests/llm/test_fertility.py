@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from wardwatch.llm.fertility import quality_verdicts, repeated_lines, repeated_words
+from wardwatch.llm.fertility import REACH, best_reaches, quality_verdicts, repeated_lines, repeated_words
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 
@@ -57,3 +57,13 @@ def test_few_long_documents_are_judged_by_shorter_ones(spark):
     assert not any(got[i]["kept"] for i in range(200, 206)) and all(got[i]["kept"] for i in range(300, 303))
     handful = quality_verdicts(df.where("doc_id >= 200 OR doc_id < 20"), TOKENIZERS)
     assert handful.where("kept").count() == 29
+
+
+def test_labels_decide_how_far_bands_reach(spark):
+    # Poor documents of class 8 lie 1.6 ranges outside, those of class 9 lie 2.6; good ones 0.5 and, once in class 9, 2.1.
+    rows = [(i, 8 + i % 2, (1.6, 2.6)[i % 2], 0) for i in range(60)] + [(100 + i, 8 + i % 2, 0.5, 1) for i in range(60)] + [(200, 9, 2.1, 1), (201, 12, 9.0, 0)]
+    df = spark.createDataFrame(rows, "doc_id bigint, length_class int, excess double, quality int")
+    labels = df.select("doc_id", "quality").union(spark.createDataFrame([(0, 1), (None, 1), (100, None)], "doc_id bigint, quality int"))
+    reaches = lambda labels: {r[0]: r[1] for r in df.select("length_class", best_reaches(df.drop("quality"), labels).alias("reach")).distinct().collect()}
+    assert reaches(labels) == {8: 1.5, 9: 2.5, 12: 1.5}
+    assert set(reaches(labels.limit(0)).values()) == {REACH}

@@ -6,8 +6,9 @@ token, the share of byte-fallback tokens and the entropy of its tokens.  Text
 a vocabulary was made for lies in a narrow band; symbol noise, wrong encodings
 and endless repetition lie outside.  As the bands differ by language and
 narrow with length, they are learned from all documents of a language and a
-length class: a measure further than ``REACH`` quartile ranges outside the
-middle half rejects a document.  A class with few documents borrows the band of
+length class: a measure too many quartile ranges outside the middle half
+rejects a document.  How many are too many is chosen for each length class by
+the fewest wrong verdicts on documents labelled good or poor.  A class with few documents borrows the band of
 the next shorter one: longer text varies less, so that band is wide enough,
 while a band of longer text would reject good short ones.
 """
@@ -31,11 +32,16 @@ BLANKS = b" \t\n\v\f\r"
 WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED = 0.2
-REACH = 3.0
-#: A band is at least this share of the median wide on either side.
-LEAST_WIDTH = 0.03
+#: Quartile ranges that a band may reach beyond the middle half.
+REACHES = tuple(i / 4 for i in range(4, 13))
+#: Used without labels.
+REACH = 2.5
+#: A quartile range counts as at least this share of the median.
+LEAST_WIDTH = 0.01
 #: No band is made from fewer documents.
 LEAST_DOCUMENTS = 50
+#: A length class with fewer good or poor labels uses the reach of all lengths.
+LEAST_LABELS = 20
 REMEMBERED = 250_000
 
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
@@ -123,29 +129,54 @@ def measure_column(text: Column, tokenizer_dir: str) -> Column:
     return text_column(build, FIELDS)(text)
 
 
-def _fences(measured: DataFrame, *by: str) -> DataFrame:
-    """The ``band`` of each measure by the columns ``by`` and ``length_class``.
+def _middles(measured: DataFrame, *by: str) -> DataFrame:
+    """The quartiles of each measure, as ``middle``, by the columns ``by`` and ``length_class``.
 
-    Classes with under ``LEAST_DOCUMENTS`` documents get the band of the next
+    Classes with under ``LEAST_DOCUMENTS`` documents get those of the next
     shorter class that has enough, and are left out if there is none.
     """
     quartiles = measured.groupBy(*by, "length_class").agg(F.count("*").alias("n"), *[F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(m) for m in MEASURES])
-    width = lambda m: F.greatest(REACH * (F.col(m)[2] - F.col(m)[0]), LEAST_WIDTH * F.col(m)[1])
-    band = F.struct(*[F.struct((F.col(m)[0] - width(m)).alias("low"), (F.col(m)[2] + width(m)).alias("high")).alias(m) for m in MEASURES])
     shorter = Window.partitionBy(*by).orderBy("length_class")
-    filled = F.last(F.when(F.col("n") >= LEAST_DOCUMENTS, band), ignorenulls=True).over(shorter)
-    return quartiles.select(*by, "length_class", filled.alias("band")).where("band IS NOT NULL")
+    filled = F.last(F.when(F.col("n") >= LEAST_DOCUMENTS, F.struct(*MEASURES)), ignorenulls=True).over(shorter)
+    return quartiles.select(*by, "length_class", filled.alias("middle")).where("middle IS NOT NULL")
 
 
-def quality_verdicts(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
+def _excess(middle: Column) -> Column:
+    """Quartile ranges that the farthest measure lies outside its middle half; 0 without any measure."""
+    far = [F.lit(0.0)]
+    for m in MEASURES:
+        low, median, high = (middle[m][i] for i in range(3))
+        outside, width = F.greatest(low - F.col(m), F.col(m) - high), F.greatest(high - low, LEAST_WIDTH * median)
+        far.append(F.when(outside > 0, F.when(width > 0, outside / width).otherwise(float("inf"))))
+    return F.greatest(*far)
+
+
+def best_reaches(judged: DataFrame, labels: DataFrame) -> Column:
+    """The reach for the column ``length_class`` with the fewest wrong verdicts.
+
+    ``judged`` has doc_id, length_class and excess; ``labels`` has doc_id and
+    quality (1 good, 0 poor; poor if it has both).  Of equals the widest is taken.
+    """
+    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    wrong = [F.count_if(F.col("good") == (F.col("excess") > reach)).alias(f"wrong_{i}") for i, reach in enumerate(REACHES)]
+    rows = judged.join(known, "doc_id").groupBy("length_class").agg(F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_poor"), *wrong).collect()
+    best = lambda rows: min(zip(REACHES, map(sum, zip(*[row[3:] for row in rows]))), key=lambda choice: (choice[1], -choice[0]))[0]
+    enough = lambda rows: min(sum(row["n_good"] for row in rows), sum(row["n_poor"] for row in rows)) >= LEAST_LABELS
+    default = F.lit(best(rows) if enough(rows) else REACH)
+    own = [F.lit(v) for row in rows if enough([row]) for v in (row["length_class"], best([row]))]
+    return F.coalesce(F.create_map(*own)[F.col("length_class")], default) if own else default
+
+
+def quality_verdicts(documents: DataFrame, tokenizer_dir: str, labels: DataFrame | None = None) -> DataFrame:
     """Base measures, tokenizer measures and verdict of each row of (doc_id, text, lang).
 
     ``base_failed``: under ``LEAST_WORDS`` words, or over ``MOST_REPEATED`` of
     them in repeated windows.  ``kept``: not failed, and every tokenizer
     measure inside the band of its language and length class, or of all
     languages where its own has too few documents up to that length.  Without
-    any band nothing speaks against a document.  Null texts have no words and
-    fail; documents without ``lang`` form a group of their own.
+    any band nothing speaks against a document.  ``labels`` (doc_id, quality)
+    set how far bands reach.  Null texts have no words and fail; documents
+    without ``lang`` form a group of their own.
     """
     length_class = F.floor(F.log2(F.col("n_tokens") + 1)).cast("int")
     measured = cut(documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("language"), measure_column(F.col("text"), tokenizer_dir).alias("fields"))
@@ -153,13 +184,12 @@ def quality_verdicts(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     sound = measured.where(~failed)
     # A length class is a power of two of a 64-bit number, so these are 64 rows at most, and 64 for each language.
-    general = _fences(sound).withColumnRenamed("band", "general")
-    own = _fences(sound, "language").withColumnRenamed("band", "own")
-    judged = measured.join(F.broadcast(own), ["language", "length_class"], "left").join(F.broadcast(general), "length_class", "left")
-    band = F.coalesce("own", "general")
-    inside = F.lit(True)
-    for m in MEASURES:
-        inside = inside & F.coalesce(F.col(m).between(band[m]["low"], band[m]["high"]), F.lit(True))
+    general = _middles(sound).withColumnRenamed("middle", "general")
+    own = _middles(sound, "language").withColumnRenamed("middle", "own")
+    placed = measured.join(F.broadcast(own), ["language", "length_class"], "left").join(F.broadcast(general), "length_class", "left")
+    judged = cut(placed.withColumn("excess", _excess(F.coalesce("own", "general"))).drop("own", "general"))
+    reach = F.lit(REACH) if labels is None else best_reaches(judged.where(~failed), labels)
+    inside = F.col("excess") <= reach
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & inside).alias("kept"), "n_tokens", *MEASURES)
 
 
@@ -169,4 +199,4 @@ def document_quality(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     ``tokenizer_dir`` holds the vocabulary; the default is the folder that the
     environment variable ``TOKENIZER_DIR`` names.
     """
-    return quality_verdicts(read_table(spark, data_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return quality_verdicts(read_table(spark, data_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"], read_table(spark, data_dir, "labels"))
