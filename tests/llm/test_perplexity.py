@@ -62,3 +62,11 @@ def test_without_trusted_text_nothing_goes(spark):
     documents = spark.createDataFrame([(1, "a", "en")], "doc_id bigint, text string, lang string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     assert without_poor(documents, labels).count() == 1 and perplexities(documents.limit(0), labels).count() == 0
+
+
+def test_one_word_repeated_many_times_goes(spark):
+    rows = [(i, t, "en") for i, t in enumerate(prose(300, 4, 300))] + [(900, "bread " * 900, "en")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(300)], "doc_id bigint, quality int")
+    kept = {r["doc_id"] for r in perplexities(documents, labels).where("kept").collect()}
+    assert 900 not in kept and len(kept) >= 295

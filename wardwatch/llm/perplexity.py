@@ -6,7 +6,8 @@ Its counts cover all trusted documents.  They are sharded by n-gram, and joins
 between the counts of one order, of its histories and of the order below give
 the probabilities.  Fluent text in a trusted language has a low perplexity;
 tables, symbol noise and shouting have a high one.  Documents are rejected
-above a quantile of the trusted documents' perplexity in their language.
+above a quantile of the trusted documents' perplexity in their language, each
+under a model that hasn't seen it.
 
 There are at most ``LETTERS ** ORDER`` probabilities (21 MB), whatever the
 corpus, so they are broadcast, and scoring needs no shuffle of text.
@@ -31,8 +32,6 @@ LETTERS = 48
 #: Trusted ids up to this number are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 QUANTILE = 0.995
-#: Bits per character that a document may lie above its language's quantile.
-MARGIN = 0.2
 #: Three standard errors of a text's mean, for characters that vary by 2.5 bits.
 SHORT_TEXT_BITS = 7.5
 LEAST_TRUSTED = 50
@@ -180,7 +179,7 @@ def language_limits(scored: DataFrame) -> Column:
     A language with under ``LEAST_TRUSTED`` trusted documents gets the limit
     over all languages; without any trusted document nothing is rejected.
     """
-    limit = (F.percentile_approx(_surprise(F.col("bits"), F.col("chars")), QUANTILE, 10_000) + MARGIN).alias("most")
+    limit = F.percentile_approx(_surprise(F.col("bits"), F.col("chars")), QUANTILE, 10_000).alias("most")
     scored = scored.where("bits IS NOT NULL")
     general = scored.agg(limit).first()[0]
     rows = scored.groupBy("language").agg(F.count("*").alias("n"), limit).where(F.col("n") >= LEAST_TRUSTED).collect()
@@ -195,6 +194,17 @@ def _language() -> Column:
     return F.coalesce("lang", F.lit("")).alias("language")
 
 
+def held_out_limits(known: DataFrame) -> Column:
+    """``language_limits`` from trusted (text, lang), each half scored by a model of the other.
+
+    Copies of a text are in one half, so no text is scored by a model that has seen it.
+    """
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    score = lambda i: score_column(known.sparkSession, train(known.where(half != i)), F.col("text")).alias("score")
+    scored = [cut(known.where(half == i).select(_language(), score(i)).select("language", "score.*")) for i in (0, 1)]
+    return language_limits(scored[0].union(scored[1]))
+
+
 def perplexities(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Perplexity and verdict of each row of ``documents`` (doc_id, text, lang).
 
@@ -203,9 +213,10 @@ def perplexities(documents: DataFrame, labels: DataFrame) -> DataFrame:
     without characters are kept: nothing speaks against them.
     """
     trusted = cut(trusted_ids(labels))
-    model = train(only_trusted(documents.select("doc_id", "text"), trusted))
+    known = only_trusted(documents.select("doc_id", "text", "lang"), trusted)
+    model = train(known)
     scored = cut(documents.select("doc_id", _language(), score_column(documents.sparkSession, model, F.col("text")).alias("score")).select("doc_id", "language", "score.*"))
-    most = language_limits(only_trusted(scored, trusted))
+    most = held_out_limits(known)
     surprise = _surprise(F.col("bits"), F.col("chars"))
     return scored.select("doc_id", F.pow(F.lit(2.0), "bits").alias("perplexity"), F.pow(F.lit(2.0), most + F.col("bits") - surprise).alias("most"), F.coalesce(surprise <= most, F.lit(True)).alias("kept"))
 
@@ -216,7 +227,7 @@ def without_poor(documents: DataFrame, labels: DataFrame) -> DataFrame:
     known = only_trusted(documents.select("doc_id", "text", "lang"), trusted)
     model = train(known)
     score = lambda: score_column(spark, model, F.col("text"))
-    most = language_limits(cut(known.select(_language(), score().alias("score")).select("language", "score.*")))
+    most = held_out_limits(known)
     judged = documents.select(F.struct("*").alias("document"), _language(), score().alias("score"))
     kept = judged.where(F.coalesce(_surprise(F.col("score.bits"), F.col("score.chars")) <= most, F.lit(True)))
     return kept.select("document.*")
