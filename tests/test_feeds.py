@@ -104,6 +104,19 @@ def test_repeated_keys_multiply_or_deduplicate(spark):
     assert align.merge_feeds_deduplicated(recs, F.lit(True)).count() == 1
 
 
+@pytest.mark.parametrize("how", ["inner", "full"])
+def test_copies_of_a_record_are_never_gathered_in_one_row(spark, monkeypatch, how):
+    monkeypatch.setattr(align, "RUN", 4)
+    base = {"timestamp": "2024-01-01T08:00:00", "room_id": "kitchen"}
+    items = [("moisturemate", {**base, "humidity": 1.0, "humidity_ratio": 0.1})] * 5 + [("carbonsense", {**base, "co2": c}) for c in (2.0, 2.0, 3.0)] + \
+            [("luxmeter", {**base, "light_level": None}), ("smartthermo", {**base, "temperature": 4.0})] + [("luxmeter", {**base, "room_id": "bedroom", "light_level": 7.0})] * 6
+    merged = align.merge_feeds(records(spark, items), how)
+    assert "collect_list" not in merged._jdf.queryExecution().toString()
+    got = [(r.room_id, r.co2, r.light_level) for r in merged.collect()]
+    expected = [("kitchen", 2.0, None)] * 10 + [("kitchen", 3.0, None)] * 5 + [("bedroom", None, 7.0)] * 6 * (how == "full")
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_fan_out_then_merge_restores_readings(spark):
     readings = spark.createDataFrame(
         [("2024-01-01T08:00:00", "kitchen", 1.5, 0.004, 800.0, 3.0, 70.0),

@@ -11,12 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.operators.decode import decode_feed, decode_records
+from wardwatch.operators.decode import decode_feed
 from wardwatch.schemas import FEEDS, JOIN_KEYS, MEASURES, FeedSpec
 
+#: Repeats of a row that are made at once.
+RUN = 4096
+
 
 def keyed_feeds(messages: DataFrame, feeds: Sequence[FeedSpec] = FEEDS, extra: Sequence[str] = ()) -> list[DataFrame]:
     """Each feed decoded, keyed, with null keys dropped (they never join)."""
@@ -33,25 +36,28 @@ def join_feeds(feeds: Sequence[DataFrame], on: Sequence[str], how: str = "inner"
     return reduce(lambda merged, feed: merged.join(feed, list(on), how), feeds)
 
 
+def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
+    """Each row of ``df`` as often as ``times`` says, in runs, so that no array holds all repeats."""
+    runs = df.withColumn("_times", times).withColumn("_run", F.explode(F.sequence(F.lit(0), F.floor((F.col("_times") - 1) / RUN))))
+    left = F.least(F.lit(RUN), F.col("_times") - F.col("_run") * RUN)
+    return runs.withColumn("_repeat", F.explode(F.sequence(F.lit(1), left))).select(*df.columns)
+
+
 def merge_feeds(messages: DataFrame, how: str = "inner", feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
     """The feeds side by side per (timestamp text, room_id): ``how`` is inner or full.
 
-    Batch data is decoded in one scan and gathered by key in one shuffle.
-    Repeated keys multiply, as in an equi-join; null keys are left out.
+    Repeated keys multiply, as in an equi-join; null keys are left out.  In
+    batch data, equal copies of a record are counted before they are shuffled
+    and joined as one row, so a sensor that repeats itself fills no task.
     A stream of records is merged by stream joins (inner only).
     Output: timestamp, room_id and the five measures (double).
     """
+    keyed = keyed_feeds(messages, feeds)
     if messages.isStreaming:
-        return join_feeds(keyed_feeds(messages, feeds), JOIN_KEYS).select(*JOIN_KEYS, *MEASURES)
-    keyed = decode_records(messages, feeds=tuple(feeds), keep=("topic",)).where(F.col("timestamp").isNotNull() & F.col("room_id").isNotNull())
-    copies = {spec.topic: F.collect_list(F.when(F.col("topic") == spec.topic, F.struct(*spec.measures))) for spec in feeds}
-    merged = keyed.groupBy(*JOIN_KEYS).agg(*[rows.alias(topic) for topic, rows in copies.items()])
-    if how == "inner":
-        merged = merged.where(F.least(*[F.size(topic) for topic in copies]) > 0)
-    # One row for each combination of the feeds' copies of a reading.
-    for topic in copies:
-        merged = merged.withColumn(topic, F.explode_outer(topic))
-    return merged.select(*JOIN_KEYS, *[F.col(spec.topic)[m].alias(m) for spec in feeds for m in spec.measures]).select(*JOIN_KEYS, *MEASURES)
+        return join_feeds(keyed, JOIN_KEYS).select(*JOIN_KEYS, *MEASURES)
+    counted = [feed.groupBy(*JOIN_KEYS, *spec.measures).agg(F.count("*").alias(f"_{spec.topic}")) for feed, spec in zip(keyed, feeds)]
+    copies = reduce(lambda a, b: a * b, [F.coalesce(f"_{spec.topic}", F.lit(1)) for spec in feeds])
+    return repeat_rows(join_feeds(counted, JOIN_KEYS, how), copies).select(*JOIN_KEYS, *MEASURES)
 
 
 def first_arrival_per_key(feed: DataFrame, measures: Sequence[str]) -> DataFrame:
