@@ -13,4 +13,7 @@ Each module holds one operator as DataFrame functions, and a job
 * ``sharding``      - stable, even placement of documents on shards.
 * ``chat``          - chat transcripts with a mask over the assistant's texts.
 * ``perplexity``    - language-model perplexity against trusted text.
+* ``periodicity``   - stretches of text that repeat themselves, and texts without them.
+* ``whitening``     - embeddings turned into uncorrelated components.
+* ``personal``      - personal data, by its form and by its context.
 """
