@@ -2,12 +2,13 @@
 
 import json
 import os
+from datetime import datetime, timedelta
 
 from wardwatch.operators import align
 from wardwatch.operators.decode import stored_form
 from wardwatch.operators.model import fit_forest
 from wardwatch.plans.report import report_rows
-from wardwatch.streaming.merge import read_merged, start_sensor_merge, start_watermarked_merge
+from wardwatch.streaming.merge import read_merged, start_sensor_merge, start_watermarked_merge, watermarked_feed_join
 from wardwatch.streaming.runner import read_batch_table
 from wardwatch.streaming.status import read_status, start_current_status
 
@@ -69,6 +70,20 @@ def test_late_reading_joins_without_watermark_and_drops_with_one(spark, scratch)
     assert kept == {"2024-01-01 00:50:00", "2024-01-01 00:55:00"}
 
 
+def test_an_archive_is_admitted_by_arrival_so_that_late_readings_drop(spark, scratch):
+    def arrived(start_id, minute, delay):
+        at = datetime(2024, 1, 1, 0, minute) + delay
+        return [(*r[:-1], at) for r in reading_records(start_id, minute)]
+
+    at_once = timedelta(seconds=5)
+    rows = arrived(0, 10, at_once) + arrived(10, 12, timedelta(minutes=10)) + arrived(20, 14, timedelta(days=2)) + arrived(30, 21, at_once) + arrived(40, 40, at_once)
+    rows += [(*r[:-1], datetime(2024, 1, 3)) for r in reading_records(50, 59)]
+    spark.createDataFrame(rows[::-1], RECORD_DDL).coalesce(1).write.parquet(os.path.join(scratch, "feed_messages.parquet"))
+    merged = lambda: sorted(r.timestamp[14:16] for r in watermarked_feed_join(spark, scratch, state=f"{scratch}/state", stretch="1 minute").collect())
+    assert merged() == ["10", "12", "21", "40", "59"]
+    assert merged() == ["10", "12", "21", "40", "59"]
+
+
 def test_current_status_keeps_newest_and_equals_report(spark, scratch):
     train = spark.createDataFrame([(68.0, 25.0, 500.0 * (i % 2), 450.0 + 400 * (i % 2), 0.004, i % 2) for i in range(40)],
                                   "temperature double, humidity double, light double, co2 double, humidity_ratio double, occupancy int")
@@ -88,5 +103,10 @@ def test_current_status_keeps_newest_and_equals_report(spark, scratch):
     assert status.exceptAll(report).count() == 0 and report.exceptAll(status).count() == 0
     got = {r.source_room_id: r.timestamp for r in status.collect()}
     assert got == {"kitchen": "2024-01-01 08:05:00", "h01-icu-101": "2024-01-01 08:02:00"}
+    files = lambda: {os.path.join(folder, name) for folder, _, names in os.walk(status_root) for name in names if name.endswith(".parquet")}
+    before = files()
+    land(spark, landing, "c", as_dec([("2024-01-01 09:00:00", "kitchen", 25, 0.004, 900, 500, 70)]), READINGS_DDL)
     start_current_status(stream_of(spark, landing, READINGS_DDL, maxFilesPerTrigger=1), wards, model, status_root, ck)
-    assert read_status(spark, status_root).count() == 2
+    # Only the bucket of the changed room is written again.
+    assert len(files() - before) == 1
+    assert {r.source_room_id: r.timestamp[11:] for r in read_status(spark, status_root).collect()} == {"kitchen": "09:00:00", "h01-icu-101": "08:02:00"}

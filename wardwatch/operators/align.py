@@ -47,15 +47,16 @@ def merge_feeds(messages: DataFrame, how: str = "inner", feeds: Sequence[FeedSpe
     """The feeds side by side per (timestamp text, room_id): ``how`` is inner or full.
 
     Repeated keys multiply, as in an equi-join; null keys are left out.  In
-    batch data, equal copies of a record are counted before they are shuffled
-    and joined as one row, so a sensor that repeats itself fills no task.
+    batch data, each feed is shuffled once by key, where equal copies of a
+    record are counted and joined as one row, so a sensor that repeats itself
+    takes no more memory.
     A stream of records is merged by stream joins (inner only).
     Output: timestamp, room_id and the five measures (double).
     """
     keyed = keyed_feeds(messages, feeds)
     if messages.isStreaming:
         return join_feeds(keyed, JOIN_KEYS).select(*JOIN_KEYS, *MEASURES)
-    counted = [feed.groupBy(*JOIN_KEYS, *spec.measures).agg(F.count("*").alias(f"_{spec.topic}")) for feed, spec in zip(keyed, feeds)]
+    counted = [feed.repartition(*JOIN_KEYS).groupBy(*JOIN_KEYS, *spec.measures).agg(F.count("*").alias(f"_{spec.topic}")) for feed, spec in zip(keyed, feeds)]
     copies = reduce(lambda a, b: a * b, [F.coalesce(f"_{spec.topic}", F.lit(1)) for spec in feeds])
     return repeat_rows(join_feeds(counted, JOIN_KEYS, how), copies).select(*JOIN_KEYS, *MEASURES)
 

@@ -19,6 +19,9 @@ from wardwatch.functions.times import parse_wire_time, format_stored_time
 from wardwatch.functions.values import storage_overflow, to_storage_decimal
 from wardwatch.schemas import FEEDS, MEASURE_TYPE, MEASURES, FeedSpec
 
+#: Texts that are also the JSON form of a number, truth value, object or array.
+NOT_SURELY_TEXT = r"^(?:[-+.0-9eE]*\z|[\[{]|true\z|false\z|[-+]?(?:NaN|INF|Infinity)\z)"
+
 DECODED_COLUMNS = ("timestamp", "room_id") + MEASURES
 
 
@@ -71,12 +74,25 @@ def _parsed_once(df: DataFrame, keep: list[str], text: Column, feeds: Iterable[F
     # row per record.  The values come out of a generator (a one-element
     # explode), so later filters on the fields cannot be pushed below the parse
     # and rewritten into extra per-field parses: each value is parsed once.
+    #
+    # Parsing by type is fast, but takes a number for a text ("room_id": 5) and
+    # a quoted "NaN" for a number.  Only a value that may have come about so is
+    # read again as a variant, which tells the two apart.
     kinds = {name: kind for spec in feeds for name, kind in spec.fields}
-    element = "struct<" + ", ".join(f"`{name}`: variant" for name in kinds) + ">"
+    element = lambda kind_of: "struct<" + ", ".join(f"`{name}`: {kind_of(kind)}" for name, kind in kinds.items()) + ">"
     values = F.col("_values")
     one = F.when(F.size(values) == 1, values[0])
-    fields = [(text_field if kind == "string" else number_field)(one[name]).alias(name) for name, kind in kinds.items()]
-    return df.select(*keep, F.explode(F.array(json_values(text, element))).alias("_values")).select(*keep, F.struct(*fields).alias("_json"))
+    variants = json_values(F.col("_text"), element(lambda kind: "variant"))[0]
+    fields = []
+    for name, kind in kinds.items():
+        value = one[name]
+        if kind == "string":
+            doubtful, strict = value.rlike(NOT_SURELY_TEXT), text_field(variants[name])
+        else:
+            doubtful, strict = F.isnan(value) | (F.abs(value) == float("inf")), number_field(variants[name])
+        fields.append(F.when(doubtful, strict).otherwise(value).alias(name))
+    parsed = df.select(*keep, text.alias("_text"), F.explode(F.array(json_values(text, element(str)))).alias("_values"))
+    return parsed.select(*keep, F.struct(*fields).alias("_json"))
 
 
 def decode_records(df: DataFrame, value_col: str = "msg_value", topic_col: str = "topic", feeds: tuple[FeedSpec, ...] = FEEDS, keep: Iterable[str] = ("record_id", "topic")) -> DataFrame:

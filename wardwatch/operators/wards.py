@@ -1,10 +1,42 @@
-"""Room registry operators: display names and membership checks."""
+"""Room registry operators: display names, membership checks and misnamed rooms."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: The characters with the Unicode property White_Space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def plain_name(name: Column) -> Column:
+    """A room id without outer white space, in lower case and composed characters (NFC).
+
+    Spark has no function for the latter, so this runs in Python: apply it to
+    distinct ids.
+    """
+
+    def plain(names: pa.Array) -> pa.Array:
+        return pa.array([n and unicodedata.normalize("NFC", n.strip(WHITE_SPACE).lower()) for n in names.to_pylist()], pa.string())
+
+    plain.__annotations__ = {"names": pa.Array, "return": pa.Array}
+    return F.arrow_udf(plain, returnType="string")(name)
+
+
+def misnamed_rooms(names: DataFrame, wards: DataFrame) -> DataFrame:
+    """(room_id, registered_id) of ids that are one registered room's id written differently.
+
+    Ids that are registered themselves, and those whose plain form several
+    registered rooms share, give no row.
+    """
+    registered = wards.select(F.col("room_id").alias("registered_id")).where("registered_id IS NOT NULL").distinct()
+    single = registered.groupBy(plain_name(F.col("registered_id")).alias("plain")).agg(F.count("*").alias("n"), F.min("registered_id").alias("registered_id")).where("n = 1")
+    unknown = names.select("room_id").where("room_id IS NOT NULL").distinct().join(registered, F.col("room_id") == F.col("registered_id"), "left_anti")
+    return unknown.withColumn("plain", plain_name(F.col("room_id"))).join(single, "plain").select("room_id", "registered_id")
+
 
 def with_display_name(df: DataFrame, wards: DataFrame, room_col: str = "room_id", out_col: str = "display_name") -> DataFrame:
     """Add the room's ward display name: the registry's non-null ``ward_name``

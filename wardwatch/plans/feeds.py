@@ -9,20 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.functions.times import parse_wire_time, seconds_between
+from wardwatch.functions.times import epoch_seconds, parse_wire_time, seconds_between
 from wardwatch.functions.values import fahrenheit_to_celsius, ward_name
 from wardwatch.operators import align, gaps, recency
 from wardwatch.operators.decode import DECODED_COLUMNS, decode_feed, decode_records, is_json_object_after_decode, json_text, stored_form
 from wardwatch.operators.documents import skipped_measurements
 from wardwatch.operators.fanout import feed_message
 from wardwatch.operators.validation import allowlist_check, classify_records
-from wardwatch.schemas import FEEDS, LIGHT, MEASURES, READING_COLUMNS
-from wardwatch.session import run_dir
-from wardwatch.sinks.tables import publish_version, write_and_read, write_rejects
+from wardwatch.operators.wards import misnamed_rooms
+from wardwatch.schemas import FEEDS, JOIN_KEYS, LIGHT, MEASURES, READING_COLUMNS, READINGS_DDL
+from wardwatch.session import make_folder, run_dir
+from wardwatch.sinks.tables import point_table, write_and_read, write_rejects, write_table
 from wardwatch.sinks.topics import publish_to_archive
 from wardwatch.sources.tables import read_table
 
@@ -63,10 +63,10 @@ def conform_reading_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct reading-time text with its strictly parsed timestamp."""
+    """Each distinct reading-time text with its strictly parsed timestamp, read as UTC."""
     texts = decode_records(messages(spark, data_dir)).select(F.col("timestamp").alias("timestamp_text"))
     texts = texts.where(F.col("timestamp_text").isNotNull()).distinct()
-    return texts.select("timestamp_text", parse_wire_time("timestamp_text").cast("timestamp").alias("event_time"))
+    return texts.select("timestamp_text", F.timestamp_seconds(epoch_seconds(parse_wire_time("timestamp_text"))).alias("event_time"))
 
 
 def feed_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,16 +74,18 @@ def feed_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return align.merge_feeds(messages(spark, data_dir), how="full")
 
 
-def _store_merged(spark: SparkSession, merged: DataFrame, job: str, view_name: str) -> DataFrame:
-    # Conform to storage types once, then split into stored rows and rejects.
-    conformed = stored_form(merged).persist(StorageLevel.MEMORY_AND_DISK)
+def _store_merged(spark: SparkSession, merged: DataFrame, job: str, table: str) -> DataFrame:
+    # The merge is written once, storable rows and rejects apart.  The readings
+    # table then switches to the folder of the former.
     root = run_dir(spark, job)
-    write_rejects(conformed.where(F.col("reject_reason").isNotNull())
-                  .select(*READING_COLUMNS[:2], F.col("reject_reason").alias("reason")),
-                  os.path.join(root, "rejects"))
-    path = publish_version(conformed.where(F.col("reject_reason").isNull()).select(*READING_COLUMNS), os.path.join(root, "readings"), view_name)
-    conformed.unpersist()
-    return spark.read.parquet(path).select(*READING_COLUMNS)
+    conformed = stored_form(merged).withColumn("stored", F.col("reject_reason").isNull())
+    write_table(conformed, os.path.join(root, "merged"), partition_by=("stored",))
+    readings = make_folder(spark, os.path.join(root, "merged", "stored=true"))
+    rejects = spark.read.schema(conformed.drop("stored").schema).parquet(make_folder(spark, os.path.join(root, "merged", "stored=false")))
+    write_rejects(rejects.select(*READING_COLUMNS[:2], F.col("reject_reason").alias("reason")), os.path.join(root, "rejects"))
+    stored = spark.read.schema(READINGS_DDL).parquet(readings)
+    point_table(stored, table, readings)
+    return stored
 
 
 def sensor_merge_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,3 +237,38 @@ def light_history_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     missed = write_and_read(missed, os.path.join(root, "recovered"))
     publish_to_archive(missed.select(F.lit(LIGHT.topic).alias("topic"), F.encode("room_id", "UTF-8").alias("msg_key"), F.encode(feed_message(LIGHT), "UTF-8").alias("msg_value")), os.path.join(root, "topics"))
     return missed
+
+
+def store_gap_backfill(spark: SparkSession, data_dir: str, table: str = "backfilled_readings") -> DataFrame:
+    """Merged readings of the archive that the stored readings lack, for example after an outage.
+
+    A reading counts as stored if its time and room are, whatever its measures.
+    The missing ones are appended to ``table``, which is created under the
+    run's folder if it doesn't exist.
+    """
+    merged = align.merge_feeds_deduplicated(messages(spark, data_dir), parse_wire_time("timestamp").isNotNull())
+    merged = stored_form(merged).where(F.col("reject_reason").isNull()).select(*READING_COLUMNS)
+    stored = read_table(spark, data_dir, "room_readings").select(*JOIN_KEYS)
+    root = run_dir(spark, "store_gap_backfill")
+    missing = write_and_read(merged.join(stored, list(JOIN_KEYS), "left_anti"), os.path.join(root, "missing"))
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, make_folder(spark, os.path.join(root, "readings")), "parquet", missing.schema)
+    missing.write.insertInto(table)
+    return missing
+
+
+def misnamed_room_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose room is a registered one written differently, with the registered id.
+
+    They are published anew under the run's folder, with that id in the key
+    and in the value's room_id, so that their readings merge.  The rest of
+    the value stays as it was sent.
+    """
+    decoded = decode_records(messages(spark, data_dir), keep=("record_id", "topic", "msg_value")).where(F.col("room_id").isNotNull())
+    rooms = misnamed_rooms(decoded, read_table(spark, data_dir, "wards"))
+    root = run_dir(spark, "misnamed_room_repair")
+    found = write_and_read(decoded.join(rooms, "room_id").select("record_id", "topic", "room_id", "registered_id", "msg_value"), os.path.join(root, "misnamed"))
+    as_json = F.regexp_extract(F.to_json(F.struct("registered_id")), r'^\{"registered_id":(.*)\}$', 1)
+    renamed = F.regexp_replace(json_text(), F.lit(r'("room_id"\s*:\s*)"(?:[^"\\]|\\.)*"'), F.concat(F.lit("$1"), F.regexp_replace(as_json, r"([\\$])", r"\\$1")))
+    publish_to_archive(found.select("topic", F.encode("registered_id", "UTF-8").alias("msg_key"), F.encode(renamed, "UTF-8").alias("msg_value")), os.path.join(root, "topics"))
+    return found.drop("msg_value")

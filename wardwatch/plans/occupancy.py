@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.times import parse_stored_time
 from wardwatch.functions.values import occupancy_label
+from wardwatch.operators import recency
 from wardwatch.operators.drift import feature_drift, value_counts
 from wardwatch.operators.model import class_metrics, complete_rows, fit_forest, is_test_row, predict, predict_readings, with_split
+from wardwatch.operators.outage import fit_outage_forest, hide_features, predict_partial
 from wardwatch.operators.switching import switch_commands
+from wardwatch.operators.wards import with_display_name
 from wardwatch.schemas import FEATURES, LABEL, MEASURES, READING_COLUMNS
 from wardwatch.session import run_dir
 from wardwatch.sinks.tables import write_and_read, write_table
@@ -42,18 +45,6 @@ def training_set(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(TRAINING_TYPES[c]).alias(c) for c in TRAINING_COLUMNS])
 
 
-def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A labelled training CSV (header row) with the declared column types."""
-    raw = spark.read.option("header", True).csv(path)
-    lower = {c.lower(): c for c in raw.columns}
-    aliases = {"humidity_ratio": "humidityratio"}
-    cols = []
-    for c in TRAINING_COLUMNS:
-        src = lower.get(c) or lower.get(aliases.get(c, c))
-        cols.append(F.col(f"`{src}`").try_cast(TRAINING_TYPES[c]).alias(c) if src else F.lit(None).cast(TRAINING_TYPES[c]).alias(c))
-    return raw.select(*cols)
-
-
 def training_set_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled training readings, every row, with declared types."""
     return training_set(read_table(spark, data_dir, "occupancy_samples"))
@@ -218,3 +209,34 @@ def forest_setting_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = class_metrics(scored, extra=[F.count("*").alias("n_rows")], by=("max_depth", "max_bins"))
     best = Window.partitionBy(F.lit(1)).orderBy(F.desc("f1"), "max_depth", "max_bins")
     return scores.select("max_depth", "max_bins", "n_rows", "f1", "precision", "recall", (F.row_number().over(best) == 1).alias("chosen"))
+
+
+def sensor_outage_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted occupancy of stored readings that lack some sensor's measure.
+
+    How well this works is written to ``scores`` under the run's folder: the
+    held-out rows' metrics with each feature hidden.
+    """
+    train, test = _train_test(spark, data_dir)
+    model = fit_outage_forest(train)
+    hidden = test.select("*", F.posexplode(F.array(*map(F.lit, FEATURES))).alias("number", "hidden_feature"))
+    scored = predict(model, hide_features(hidden, F.expr("shiftleft(1, number)")))
+    metrics = class_metrics(scored.withColumnRenamed(LABEL, "label"), by=["hidden_feature"])
+    write_table(metrics, os.path.join(run_dir(spark, "sensor_outage_predictions"), "scores"))
+    return predict_partial(model, read_table(spark, data_dir, "room_readings").select(*READING_COLUMNS))
+
+
+def ward_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each hour of the week every ward's rooms are occupied.
+
+    A room counts once a minute, by its latest complete reading of that
+    minute, so replayed readings change nothing.
+    """
+    timed = recency.with_reading_time(read_table(spark, data_dir, "room_readings").select(*READING_COLUMNS))
+    usable = complete_rows(timed.where(F.col("room_id").isNotNull() & F.col(recency.TIME).isNotNull()), MEASURES, None)
+    latest = recency.latest_per_key(usable.withColumn("minute", F.substring("timestamp", 1, 16)), ["room_id", "minute"], READING_COLUMNS)
+    scored = with_display_name(predict_readings(trained_model(spark, data_dir), latest), read_table(spark, data_dir, "wards"), out_col="ward")
+    time = parse_stored_time("timestamp")
+    hours = scored.groupBy("ward", (F.weekday(time) + 1).alias("weekday"), F.hour(time).alias("hour"))
+    counted = hours.agg(F.count("*").alias("room_minutes"), F.count_if(F.col("prediction") == 1).alias("occupied_minutes"))
+    return counted.withColumn("occupied_share", F.col("occupied_minutes") / F.col("room_minutes"))

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # Join state grows with the stream, so it is kept on disk and off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -61,6 +63,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isDirectory()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = _file_system(spark, path)
+    return files.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder where Spark would write ``path``, if absent; returns the path."""
     files, location = _file_system(spark, path)

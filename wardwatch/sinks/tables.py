@@ -29,23 +29,27 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def publish_version(df: DataFrame, root: str, table: str) -> str:
-    """Replace a catalog table atomically: write a new version folder, then point the table to it.
-
-    The table switches only after every file is written, so no reader ever
-    sees a half-written table; if the write fails, it keeps its old rows.  The
-    previous version stays until its owner removes it.
-    """
+def point_table(df: DataFrame, table: str, path: str) -> None:
+    """Make the catalog table ``table`` read the Parquet files of ``path``, which hold ``df``."""
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", table):
         raise ValueError(f"not a plain table name: {table!r}")
-    path = os.path.join(root, f"version-{uuid.uuid4().hex[:16]}")
-    write_table(df, path)
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         spark.catalog.refreshTable(table)
     else:
         spark.catalog.createTable(table, path, "parquet", df.schema)
+
+
+def publish_version(df: DataFrame, root: str, table: str) -> str:
+    """Replace a catalog table atomically: write a new version folder, then point the table to it.
+
+    The table switches only after every file is written, so no reader ever
+    sees a half-written table; if the write fails, it keeps its old rows.  The
+    previous version stays until its owner removes it.
+    """
+    path = write_table(df, os.path.join(root, f"version-{uuid.uuid4().hex[:16]}"))
+    point_table(df, table, path)
     return path
 
 

@@ -8,13 +8,16 @@ Without a watermark the join keeps every row in its state, so a message
 arriving days late still joins, and the result equals the batch merge over
 the same records.  With a watermark (:func:`start_watermarked_merge`), the
 reading time is parsed before the join, state older than the watermark is
-evicted and rows later than it are dropped.
+evicted and rows later than it are dropped.  The watermark moves between
+micro-batches, so an archive is admitted in order of arrival, a stretch of
+time in each (:func:`admit_by_arrival`).
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,8 @@ from wardwatch.functions.times import parse_wire_time
 from wardwatch.operators import align
 from wardwatch.operators.decode import decode_feed, stored_form
 from wardwatch.schemas import FEEDS, JOIN_KEYS, MEASURES, READING_COLUMNS, READINGS_DDL
-from wardwatch.session import make_folder, run_dir
+from wardwatch.session import make_folder, path_exists, run_dir
+from wardwatch.sinks.tables import write_table
 from wardwatch.sources.topics import archive_stream
 from wardwatch.streaming.runner import BATCH_COLUMN, fan_out, read_batch_table, run_until_caught_up
 
@@ -93,15 +97,43 @@ def start_watermarked_merge(records: DataFrame, out_path: str, checkpoint: str,
     return run_until_caught_up(rows.where(F.col("reject_reason").isNull()).select(*READING_COLUMNS), None, checkpoint, sink_path=out_path, **run)
 
 
-def watermarked_feed_join(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """The archived topics merged with a 15-minute watermark (late rows dropped).
+def admit_by_arrival(arrivals: str, stretch: str, admit: Callable[[], object]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that hands records on in order of arrival.
 
-    Called again with the same ``state`` folder, it reads only what landed since.
+    The records that reached the broker within one ``stretch`` of time are
+    written to a folder of their own in ``arrivals``, then ``admit`` is called
+    to process what is new there.  A replayed batch keeps the stretches it has
+    written whole, so none is admitted twice.
+    """
+    begin = F.coalesce(F.window(F.col("broker_ts").cast("timestamp"), stretch)["start"], F.lit(0).cast("timestamp"))
+
+    def hand_on(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        numbered = batch.withColumn("_begin", F.unix_seconds(begin))
+        # One row per stretch of the archive's time span.
+        for (start,) in numbered.select("_begin").distinct().orderBy("_begin").collect():
+            folder = os.path.join(arrivals, f"batch-{batch_id}-from-{start}")
+            if not path_exists(spark, os.path.join(folder, "_SUCCESS")):
+                write_table(numbered.where(F.col("_begin") == start).drop("_begin"), folder)
+            admit()
+    return hand_on
+
+
+def watermarked_feed_join(spark: SparkSession, data_dir: str, state: str | None = None, stretch: str = "30 days", delay: str = "15 minutes") -> DataFrame:
+    """The archived topics merged with a watermark: readings that arrive late are dropped.
+
+    A reading is late if its time lies more than ``delay`` before the newest
+    reading of the earlier stretches, so shorter stretches are stricter and
+    hold less state, but take more micro-batches.  Called again with the same
+    ``state`` folder, it reads only what landed since.
     """
     root = state or run_dir(spark, "watermarked_feed_join")
-    out = os.path.join(root, "readings")
-    start_watermarked_merge(archive_stream(spark, data_dir), out, os.path.join(root, "checkpoint"))
-    return spark.read.parquet(out).select(*READING_COLUMNS)
+    out, arrivals = os.path.join(root, "readings"), make_folder(spark, os.path.join(root, "arrivals"))
+    landed = archive_stream(spark, data_dir)
+    admitted = lambda: spark.readStream.schema(landed.schema).option("recursiveFileLookup", True).parquet(arrivals)
+    merge = lambda: start_watermarked_merge(admitted(), out, os.path.join(root, "checkpoint"), delay)
+    run_until_caught_up(landed, admit_by_arrival(arrivals, stretch, merge), os.path.join(root, "landed"))
+    return spark.read.schema(READINGS_DDL).parquet(make_folder(spark, out)).select(*READING_COLUMNS)
 
 
 def read_merged(spark: SparkSession, readings_root: str) -> DataFrame:

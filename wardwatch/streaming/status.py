@@ -4,7 +4,7 @@
 ``current_status_stream`` keeps one row per room: a streaming aggregation
 holds each room's latest reading in the state store (so an older reading
 arriving late never replaces a newer one, and a restart resumes from the
-checkpointed state), and each micro-batch rewrites the status rows of the
+checkpointed state), and each micro-batch rewrites the table's buckets of the
 rooms it changed, scored with the session's occupancy model.
 """
 
@@ -26,7 +26,9 @@ from wardwatch.session import is_folder, remove_folder, run_dir
 from wardwatch.sources.tables import read_stream_table, read_table
 from wardwatch.streaming.runner import run_until_caught_up
 
-STATUS_VERSION = "status_version"
+STATUS_VERSION, BUCKET = "status_version", "bucket"
+#: Parts of the status table that are rewritten by themselves.
+BUCKETS = 64
 
 
 def start_stream_scoring(readings: DataFrame, model: PipelineModel, out_path: str, checkpoint: str, **kwargs):
@@ -49,29 +51,36 @@ def latest_state(readings: DataFrame) -> DataFrame:
     return recency.latest_per_room(rows, READING_COLUMNS)
 
 
-def read_status(spark: SparkSession, status_root: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a status table (older than ``before`` if given),
-    or None while the table has no version yet."""
+def read_status(spark: SparkSession, status_root: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+    """The newest rows of a status table, or None while it has none yet.
+
+    ``before`` leaves out what that batch and later ones wrote; ``buckets``
+    reads only these.
+    """
     if not is_folder(spark, status_root):
         return None
     versions = spark.read.parquet(status_root)
     if before is not None:
         versions = versions.where(F.col(STATUS_VERSION) < before)
-    newest = versions.agg(F.max(STATUS_VERSION).alias(STATUS_VERSION))
-    return versions.join(F.broadcast(newest), STATUS_VERSION, "left_semi").drop(STATUS_VERSION)
+    if buckets is not None:
+        versions = versions.where(F.col(BUCKET).isin(buckets))
+    # One row per bucket.
+    newest = versions.groupBy(BUCKET).agg(F.max(STATUS_VERSION).alias(STATUS_VERSION))
+    return versions.join(F.broadcast(newest), [BUCKET, STATUS_VERSION], "left_semi").select(*REPORT_COLUMNS)
 
 
 def status_updater(spark: SparkSession, wards: DataFrame, model: PipelineModel, status_root: str):
     """A ``foreachBatch`` function merging changed rooms into the status table.
 
-    Each batch writes a full new version ``status_version=<batch id>``: the
-    previous version's rows of unchanged rooms plus the rescored changed
-    rooms.  The previous version is the newest one older than the batch, so
-    a replayed batch recomputes the same version and overwrites it; readers
-    always take the newest version.  Of the versions that this run wrote, the
-    two newest stay, so a reader that has just begun can finish.
+    Rooms are spread over ``BUCKETS`` by a hash of their id.  Each batch writes
+    a new version of the buckets in which a room changed: their other rooms'
+    previous rows and the rescored rooms.  The previous version is the newest
+    one older than the batch, so a replayed batch recomputes the same version
+    and overwrites it; readers take the newest version of each bucket.  Of a
+    bucket's versions that this run wrote, the two newest stay, so a reader
+    that has just begun can finish.
     """
-    written: list[str] = []
+    written: dict[int, list[str]] = {}
 
     def update(changed: DataFrame, batch_id: int) -> None:
         # The rescored rooms are staged first, so the merge below reads plain
@@ -80,16 +89,20 @@ def status_updater(spark: SparkSession, wards: DataFrame, model: PipelineModel,
         fresh = report_layout(predict_readings(model, with_display_name(changed, wards)), True).select(*REPORT_COLUMNS)
         fresh.write.mode("overwrite").parquet(staged)
         fresh = spark.read.parquet(staged)
-        previous = read_status(spark, status_root, before=batch_id)
+        bucket = F.pmod(F.xxhash64("source_room_id"), F.lit(BUCKETS)).cast("int").alias(BUCKET)
+        buckets = [row[0] for row in fresh.select(bucket).distinct().collect()]
+        previous = read_status(spark, status_root, batch_id, buckets)
         if previous is not None:
             kept = previous.join(fresh.select("source_room_id"), "source_room_id", "left_anti")
             fresh = kept.select(*REPORT_COLUMNS).unionByName(fresh)
         version = os.path.join(status_root, f"{STATUS_VERSION}={batch_id}")
-        fresh.write.mode("overwrite").parquet(version)
+        fresh.select("*", bucket).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(version)
         remove_folder(spark, staged)
-        written.append(version)
-        if len(written) > 2:
-            remove_folder(spark, written.pop(0))
+        for number in buckets:
+            versions = written.setdefault(number, [])
+            versions.append(os.path.join(version, f"{BUCKET}={number}"))
+            if len(versions) > 2:
+                remove_folder(spark, versions.pop(0))
     return update
 
 
