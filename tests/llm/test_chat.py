@@ -59,3 +59,20 @@ def test_templates_that_rewrite_history_are_found(spark):
     assert got[1]["rewrites_history"] and not got[2]["rewrites_history"]
     (span,) = got[2]["loss"]
     assert got[2]["text"][span["start"] :][: span["length"]] == "yes" and got[2]["text"] == "[BOS]<user>q</s><assistant>yes</s>"
+
+
+def test_late_rewrites_are_found_in_long_conversations(spark):
+    def forgetful(turns):
+        """A template that drops the first turn's text from 20 turns on."""
+        return "".join(f"<{role}>{'' if i == 0 and len(turns) >= 20 else text}" for i, (role, text) in enumerate(turns))
+
+    def numbered(turns):
+        return "".join(f"{i}<{role}>{text}" for i, (role, text) in enumerate(turns))
+
+    def plain(turns):
+        return "".join(f"<{role}>{text}" for role, text in turns)
+
+    rows = [(n, i, ("user", "assistant")[i % 2], f"turn {i}") for n in (10, 19, 20, 33, 100) for i in range(n)]
+    df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    rewritten = lambda template: {r["conv_id"] for r in format_conversations(df, template).collect() if r["rewrites_history"] and not r["loss"]}
+    assert rewritten(forgetful) == {20, 33, 100} and rewritten(numbered) == {19, 20, 33, 100} and rewritten(plain) == set()

@@ -41,6 +41,18 @@ def test_whole_items_are_found_and_shared_words_are_not(spark):
     assert kept.columns == documents.columns and sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 5, 6]
 
 
+def test_a_benchmark_in_parts_gives_the_same_leaks(spark):
+    bench, rng = items(120, 4), random.Random(5)
+    partly = lambda text: " ".join(w for w in text.split() if rng.random() < 0.93)
+    rows = [(i, " ".join(partly(text) for _, text in rng.sample(bench, 4))) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([*bench, (None, "r1 r2"), (500, "")], "item_id bigint, text string")
+    leaks = lambda **size: sorted(tuple(round(v, 9) for v in r) for r in benchmark_leaks(documents, benchmark, **size).collect())
+    size = sum(len(text) for _, text in bench)
+    whole = leaks()
+    assert len(whole) > 30 and leaks(part_bytes=size // 4) == whole
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b c")], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")

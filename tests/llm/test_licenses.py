@@ -1,5 +1,8 @@
 """License notices: places of base phrases, rule order and suppression."""
 
+import random
+import time
+
 from wardwatch.llm.licenses import find_licenses, license_findings, signature_rules, without_contained
 
 
@@ -42,3 +45,28 @@ def test_null_texts_and_other_columns(spark):
     got = sorted(license_findings(df).collect(), key=lambda r: r["doc_id"] or 0)
     assert [(r["doc_id"], r["n_words"], len(r["base"])) for r in got] == [(None, 3, 1), (1, 0, 0), (1, 0, 0)]
     assert license_findings(df.limit(0)).collect() == []
+
+
+def plain_suppression(found):
+    taken = []
+    for span in sorted(found, key=lambda s: (-s[0], s[1] - s[2], s[1], s[3])):
+        if not any(t[1] <= span[1] and span[2] <= t[2] for t in taken):
+            taken.append(span)
+    return sorted(taken)
+
+
+def test_suppression_matches_comparing_all_spans():
+    rng = random.Random(1)
+    for _ in range(3000):
+        spans = {(rng.choice((30, 80, 90)), a, a + rng.randint(1, 8), rng.choice("ab")) for a in rng.choices(range(12), k=rng.randint(0, 12))}
+        assert sorted(without_contained(list(spans))) == plain_suppression(spans)
+
+
+def test_a_text_full_of_notices_takes_seconds():
+    start = time.monotonic()
+    for notice in ("cc by ", "general public license ", "MIT license "):
+        n = 1_000_000 // len(notice)
+        n_words, base, found = find_licenses(notice.encode() * n)
+        assert n_words == n * len(notice.split()) and (not base or [w for _, w in base] == list(range(0, n_words, len(notice.split()))))
+        assert found and all(a <= b < n_words for *_, a, b in found)
+    assert time.monotonic() - start < 60

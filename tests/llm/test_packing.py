@@ -72,3 +72,19 @@ def test_pieces_hold_every_id_once_and_fill_the_sequences(spark, tokenizer):
     padding = sum(1024 - n for n in filled.values() if n & n - 1)
     assert padding < 0.02 * sum(filled.values()) + 2 * 1024
     assert pack_documents(df.limit(0), TOKENIZERS).collect() == []
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", " \n", "\u3000"])
+def test_long_rows_of_blanks_pack_like_any_text(tokenizer, blank):
+    encoder, row = WordEncoder(TOKENIZERS), blank * (1_000_000 // len(blank))
+    for text in (row, f"a.{row}", f"{row}end", f"one{row} two{row}\nthree  "):
+        (ids,) = encoder.encode([text])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_short_sequences(spark):
+    df = spark.createDataFrame([(1, "word " * 500), (2, None)], "doc_id bigint, text string")
+    for length in (2, 10, 32):
+        pieces = pack_documents(df, TOKENIZERS, length).collect()
+        assert sum(p["length"] for p in pieces if p["doc_id"] == 1) == pieces[0]["doc_tokens"]
+        assert max(p["offset"] + p["length"] for p in pieces) <= length

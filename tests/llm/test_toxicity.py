@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from wardwatch.llm.toxicity import score_column, train, without_toxic
+from wardwatch.llm.toxicity import IDENTITY_TERMS, features, score_column, train, without_toxic
 
 FILLER = [f"word{i}" for i in range(300)]
 # Made up for the test: mild insults, half of them aimed at one group.
@@ -36,7 +36,12 @@ def test_insults_are_found_and_groups_are_not(spark):
     scored = test.select("truth", score_column(model, F.col("text")).alias("s")).collect()
     assert sum((r["s"] >= 0.5) == bool(r["truth"]) for r in scored) >= 0.98 * len(scored)
     weights = model[0]
-    assert abs(weights["muslims"] - weights["people"]) < 0.1 * weights["idiot"]
+    whole = lambda word: sum(weights.get(f, 0.0) for f in features(word.encode()))
+    assert abs(whole("muslims") - whole("people")) < 0.1 * whole("idiot")
+    # Neutral sentences that differ in the group only.
+    swapped = spark.createDataFrame([(f"word1 Many {term} went to word2 word3.",) for term in IDENTITY_TERMS[0]], "text string")
+    scores = [r[0] for r in swapped.select(score_column(model, F.col("text"))).collect()]
+    assert max(scores) - min(scores) < 0.05
     kept = without_toxic(documents, labels)
     assert kept.columns == documents.columns
     assert all("idiot" not in (r["text"] or "").lower() for r in kept.collect())

@@ -10,6 +10,9 @@ the outputs differ only there.
 
 Prefixes are rendered over the last ``CONTEXT`` turns, so the work grows in
 proportion to a conversation's length, and long transcripts come in pieces.
+What a template does to turns further back shows when the whole conversation
+is rendered, at 32, 64, 128 and so on turns and at its end: unless the output
+is the text written so far, it rewrites history, too.
 """
 
 from __future__ import annotations
@@ -78,8 +81,11 @@ def added(template: Template, context: list[Turn], before: str, turn: Turn) -> t
 class Transcript:
     """The output of one conversation, turn by turn, in pieces."""
 
-    def __init__(self, conv_id, template: Template, learned: frozenset[str]):
+    def __init__(self, conv_id, template: Template, learned: frozenset[str], turnwise: bool):
         self.conv_id, self.template, self.learned = conv_id, template, learned
+        #: All turns, and a hash of all text, unless each turn is known to be rendered by itself.
+        self.turns: list[Turn] | None = None if turnwise else []
+        self.written = hashlib.sha256()
         self.context: list[Turn] = []
         self.output = template([])
         self.piece = self.size = 0
@@ -91,6 +97,8 @@ class Transcript:
     def _append(self, text: str) -> None:
         self.texts.append(text)
         self.size += len(text)
+        if self.turns is not None:
+            self.written.update(text.encode())
 
     def add(self, turn: Turn) -> None:
         if len(self.context) == CONTEXT:
@@ -102,6 +110,20 @@ class Transcript:
         if turn[0] in self.learned and place and not self.rewritten:
             self.loss.append((self.size + place[0], place[1]))
         self._append(text)
+        if self.turns is not None:
+            self.turns.append(turn)
+            if len(self.turns) >= 2 * CONTEXT and len(self.turns).bit_count() == 1:
+                self._compare_whole()
+
+    def _compare_whole(self) -> None:
+        if hashlib.sha256(self.template(self.turns).encode()).digest() != self.written.digest():
+            self.rewritten, self.loss = True, []
+
+    def finish(self) -> tuple:
+        """The last piece."""
+        if self.turns is not None and len(self.turns) > CONTEXT:
+            self._compare_whole()
+        return self.take()
 
     def take(self) -> tuple:
         row = (self.conv_id, self.piece, "".join(self.texts), self.loss, self.rewritten)
@@ -132,18 +154,23 @@ def _id_type(df: DataFrame) -> tuple[str, pa.DataType]:
     return kind.simpleString(), to_arrow_type(kind)
 
 
-def format_conversations(turns: DataFrame, template: Template = marked_turns, learned: frozenset[str] = frozenset({"assistant"})) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = marked_turns, learned: frozenset[str] = frozenset({"assistant"}), turnwise: bool | None = None) -> DataFrame:
     """Conversations (conv_id, turn, role, text) as training text, in pieces of about ``PIECE_CHARS``.
 
     Columns: conv_id, ``piece`` (from 0), ``text``, ``loss`` (where the texts
-    of the ``learned`` roles lie) and ``rewrites_history``; from the turn at
+    of the ``learned`` roles lie) and ``rewrites_history``; from the piece in
     which that is seen on, a conversation has no loss spans.
 
     Turns go by number, then role and text; repeated rows are repeated turns.
     Null roles and texts are empty, null numbers come first, and rows without
-    conv_id form one conversation.  Turns are streamed in order, so a task
-    holds one piece however long a conversation is.
+    conv_id form one conversation.
+
+    Turns are streamed in order.  ``turnwise`` says that the template renders
+    each turn by itself, as the default one does: then a task holds one piece
+    however long a conversation is.  Of any other template nothing is known,
+    so a task holds a conversation's turns to render them all together.
     """
+    turnwise = template is marked_turns if turnwise is None else turnwise
     name, kind = _id_type(turns)
     schema = pa.schema([("conv_id", kind), ("piece", pa.int64()), ("text", pa.string()), ("loss", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))), ("rewrites_history", pa.bool_())])
 
@@ -152,13 +179,13 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, le
         for conv_id, role, text in _rows(batches):
             if current is None or current.conv_id != conv_id:
                 if current:
-                    yield current.take()
-                current = Transcript(conv_id, template, learned)
+                    yield current.finish()
+                current = Transcript(conv_id, template, learned, turnwise)
             elif current.size >= PIECE_CHARS:
                 yield current.take()
             current.add((role, text))
         if current:
-            yield current.take()
+            yield current.finish()
 
     blank = lambda c: F.coalesce(c, F.lit("")).alias(c)
     ordered = (turns.select("conv_id", "turn", blank("role"), blank("text")).repartition("conv_id")

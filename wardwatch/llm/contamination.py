@@ -22,6 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardwatch.llm.components import cut
 from wardwatch.llm.texts import plain_words, text_column
 from wardwatch.sources.tables import read_table
 
@@ -33,7 +34,7 @@ LEAST_PASSAGE = 64
 BLOCK = 64
 #: Words in over this share of the items are common.
 COMMON = 0.02
-#: Benchmark text indexed at once; a larger benchmark is checked in parts.
+#: Benchmark text indexed at once; a larger benchmark is checked in parts, with equal results.
 INDEX_BYTES = 32_000_000
 
 LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double, first_word: bigint>>"
@@ -63,19 +64,32 @@ def question_and_answer(text: bytes) -> tuple[list[bytes], list[bytes]]:
     return words[: (len(words) + 1) // 2], words[(len(words) + 1) // 2 :]
 
 
+class Statistics(NamedTuple):
+    """What BM25 weights depend on: items, words in all, in the longest item, and items with a word."""
+
+    n_items: int
+    n_words: int
+    longest: int
+    items_with: dict[bytes, int]
+
+
 class BenchmarkIndex:
-    """Inverted index of benchmark items with block-wise maxima."""
+    """Inverted index of benchmark items with block-wise maxima.
 
-    def __init__(self, rows: list[tuple[int, str]]):
+    ``rows`` may be a part of the benchmark whose ``statistics`` are given;
+    otherwise they are those of ``rows``.
+    """
+
+    def __init__(self, rows: list[tuple[int, str]], statistics: Statistics | None = None):
         texts = [(item, text.encode()) for item, text in sorted(r for r in rows if None not in r) if plain_words(text.encode())]
         counts = [Counter(plain_words(text)) for _, text in texts]
         self.items = [Item(item, *map(sequences, question_and_answer(text))) for item, text in texts]
-        longest = max((sum(c.values()) for c in counts), default=0)
+        sizes = [sum(c.values()) for c in counts]
+        whole = statistics or Statistics(len(counts), sum(sizes), max(sizes, default=0), Counter(word for c in counts for word in c))
         #: Each run of this many words lies whole in one passage.
-        self.step = max(LEAST_PASSAGE, longest)
-        mean = sum(sum(c.values()) for c in counts) / max(1, len(counts))
-        found = Counter(word for c in counts for word in c)
-        idf = {word: math.log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for word, n in found.items()}
+        self.step = max(LEAST_PASSAGE, whole.longest)
+        mean = whole.n_words / max(1, whole.n_items)
+        idf = {word: math.log(1 + (whole.n_items - n + 0.5) / (n + 0.5)) for word, n in whole.items_with.items()}
         self.postings: dict[bytes, tuple[list[int], list[float]]] = defaultdict(lambda: ([], []))
         for number, count in enumerate(counts):
             size = sum(count.values())
@@ -168,33 +182,45 @@ class BenchmarkIndex:
         return sorted(found.values())
 
 
-def benchmark_parts(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The rows of (item_id, text) in parts of about ``INDEX_BYTES`` of text.
+def benchmark_parts(benchmark: DataFrame, part_bytes: int = INDEX_BYTES) -> Iterator[tuple[list[tuple[int, str]], Statistics | None]]:
+    """The rows of (item_id, text) in parts of about ``part_bytes`` of text, with the whole benchmark's statistics.
 
-    Only one part at a time is on the driver while it is turned into an index;
-    a usual benchmark is a single part.
+    Only one part at a time is on the driver while it is turned into an index,
+    with the statistics of its own words.  A usual benchmark is a single part,
+    which needs none.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = size // INDEX_BYTES + 1
+    n = size // part_bytes + 1
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
-    return (benchmark.where(part == i).select("item_id", "text").collect() for i in range(n))
-
-
-def leak_columns(benchmark: DataFrame, text: Column) -> list[Column]:
+    rows = benchmark.select("item_id", "text", part.alias("part"))
+    if n == 1:
+        yield [row[:2] for row in rows.collect()], None
+        return
+    words = text_column(lambda: lambda texts: [plain_words(t) for t in texts], "array<binary>")
+    usable = cut(rows.where("item_id IS NOT NULL").select("part", words(F.col("text")).alias("words")).where(F.size("words") > 0))
+    totals = usable.agg(F.count("*"), F.sum(F.size("words")), F.max(F.size("words"))).first()
+    each = usable.select("part", F.explode(F.array_distinct("words")).alias("word")).groupBy("word", "part").agg(F.count("*").alias("n"))
+    # At most one row per word and part.
+    each = cut(each.join(each.groupBy("word").agg(F.sum("n").alias("items")), "word").select("part", "word", "items"))
+    for i in range(n):
+        items_with = {bytes(word): count for word, count in each.where(F.col("part") == i).select("word", "items").collect()}
+        yield [row[:2] for row in rows.where(F.col("part") == i).collect()], Statistics(totals[0] or 0, totals[1] or 0, totals[2] or 0, items_with)
+
+
+def leak_columns(benchmark: DataFrame, text: Column, part_bytes: int = INDEX_BYTES) -> list[Column]:
     """For each part of the benchmark, the ``LEAKS`` of a text column."""
     columns = []
-    for rows in benchmark_parts(benchmark):
-        index = [(row[0], row[1]) for row in rows]
+    for rows, statistics in benchmark_parts(benchmark, part_bytes):
 
-        def build(index=index):
-            lookup = BenchmarkIndex(index)
+        def build(rows=rows, statistics=statistics):
+            lookup = BenchmarkIndex(rows, statistics)
             return lambda texts: [lookup.leaks(t) for t in texts]
 
         columns.append(text_column(build, LEAKS)(text))
     return columns
 
 
-def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, part_bytes: int = INDEX_BYTES) -> DataFrame:
     """One row per document and benchmark item it contains.
 
     Columns: doc_id, item_id, ``score`` (the share of the item's BM25 weight
@@ -202,7 +228,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     (where the passage starts).  Null and empty texts contain nothing, and
     neither do items without words or id.  Repeated rows are kept.
     """
-    found = F.concat(*leak_columns(benchmark, F.col("text")))
+    found = F.concat(*leak_columns(benchmark, F.col("text"), part_bytes))
     return documents.select("doc_id", found.alias("leaks")).select("doc_id", F.inline("leaks"))
 
 

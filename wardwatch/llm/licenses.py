@@ -10,7 +10,8 @@ A rule runs only if its keyword occurs in the text, so most texts meet none.
 Detections may overlap: "gnu lesser general public license version 3" also
 holds the signatures of the bare LGPL and of "public license".  They are taken
 by priority, then length, and one that lies inside a detection already taken
-is suppressed.
+is suppressed.  Work grows in proportion with the text, however often it
+repeats a notice.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from functools import cache
 from importlib.resources import files
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,26 +69,37 @@ def phrase_places(text: bytes, phrase: bytes) -> list[int]:
 
 
 def without_contained(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """(priority, start, end, label) spans, less those inside one taken before.
+    """(priority, start, end, label) spans, less those inside one that comes first, by start.
 
-    Higher priority goes first, then the longer span, then the earlier one.
+    Higher priority comes first, then the longer span, then the first label.
+    What a suppressed span contains is also inside the span that suppresses
+    it, so one pass by start suffices: for each priority it remembers how far
+    the spans begun so far reach.
     """
-    taken: list[tuple[int, int, int, str]] = []
-    for span in sorted(found, key=lambda s: (-s[0], s[1] - s[2], s[1], s[3])):
-        if not any(t[1] <= span[1] and span[2] <= t[2] for t in taken):
+    taken, reach = [], {}
+    for span in sorted(found, key=lambda s: (s[1], -s[2], -s[0], s[3])):
+        priority, _, end, _ = span
+        if not any(other >= priority and far >= end for other, far in reach.items()):
             taken.append(span)
-    return sorted(taken, key=lambda s: s[1:])
+        reach[priority] = max(end, reach.get(priority, 0))
+    return taken
 
 
 def find_licenses(text: bytes) -> tuple[int, list, list]:
     """Word count, base phrase places and accepted detections of one text."""
     words = plain_words(text)
     joined = b" " + b" ".join(words) + b" "
-    word_at = lambda offset: joined.count(b" ", 0, offset)
-    base = [(label, word_at(at)) for phrase, label in BASE_PHRASES.items() for at in phrase_places(joined, b" " + phrase.encode() + b" ")]
+    places = [(at, label) for phrase, label in BASE_PHRASES.items() for at in phrase_places(joined, b" " + phrase.encode() + b" ")]
     present = {k for k in {r.keyword for r in signature_rules()} if k in joined}
-    found = [(r.priority, m.start(), m.end(), r.label) for r in signature_rules() if r.keyword in present for m in r.pattern.finditer(joined)]
-    return len(words), base, [(label, priority, word_at(a), word_at(b + 1) - 1) for priority, a, b, label in without_contained(found)]
+    found = without_contained([(r.priority, m.start(), m.end(), r.label) for r in signature_rules() if r.keyword in present for m in r.pattern.finditer(joined)])
+    if not places and not found:
+        return len(words), [], []
+    blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
+    # The blank before word i is the i-th one.
+    word_at = lambda offsets: np.searchsorted(blanks, offsets).tolist()
+    base = [(label, word) for (_, label), word in zip(places, word_at([at for at, _ in places]))]
+    spans = zip(found, word_at([start for _, start, _, _ in found]), word_at([end for _, _, end, _ in found]))
+    return len(words), base, [(label, priority, first, after - 1) for (priority, _, _, label), first, after in spans]
 
 
 def license_column(text: Column) -> Column:

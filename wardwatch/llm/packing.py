@@ -46,6 +46,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A blank before a visible character always begins a new piece of ``SPLIT``.
 PIECE_START = re.compile(r" (?=\S)")
 OTHER_BLANKS = re.compile(r" (?!\S)")
+#: Rows of blanks (Unicode white space) that ``SPLIT`` may be too long for.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 
 
 class WordEncoder:
@@ -64,7 +66,14 @@ class WordEncoder:
         self.ids: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
+        ids, at = [], 0
+        for blanks in LONG_BLANKS.finditer(text):
+            # The pattern takes all blanks as one piece, but leaves the last one to a visible character after them.
+            end = blanks.end() - (blanks.end() < len(text))
+            ids += self.encoding.encode(text[at : blanks.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[blanks.start() : end])
+            at = end
+        return np.array(ids + self.encoding.encode(text[at:], allowed_special="all"), "<u4")
 
     def _learn(self, words: set[str]) -> None:
         if len(self.ids) > REMEMBERED:
@@ -87,19 +96,19 @@ class WordEncoder:
         return [np.frombuffer(self._encode(words[0]).tobytes() + b"".join(map(known, words[1:])), "<u4") for words in split]
 
 
-def possible_cuts(ids: np.ndarray, document_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def possible_cuts(ids: np.ndarray, document_ends: np.ndarray, sentence_ends: np.ndarray, stretch: int = STRETCH) -> tuple[np.ndarray, np.ndarray]:
     """(positions, penalties) of cuts in a token stream, in order.
 
     ``sentence_ends`` marks by token id what ends a sentence.  Longer stretches
-    without an end get cuts at every ``STRETCH`` tokens.
+    without an end get cuts at every ``stretch`` tokens.
     """
     penalty = np.full(len(ids) + 1, np.inf)
     penalty[1:][sentence_ends[ids]] = SENTENCE_PENALTY
     penalty[document_ends] = 0
     at = np.concatenate(([0], np.flatnonzero(np.isfinite(penalty))))
-    fill = (np.diff(at) - 1) // STRETCH
+    fill = (np.diff(at) - 1) // stretch
     nth = np.arange(fill.sum()) - np.repeat(np.cumsum(fill) - fill, fill) + 1
-    penalty[np.repeat(at[:-1], fill) + nth * STRETCH] = TOKEN_PENALTY
+    penalty[np.repeat(at[:-1], fill) + nth * stretch] = TOKEN_PENALTY
     positions = np.flatnonzero(np.isfinite(penalty))
     return positions, penalty[positions]
 
@@ -139,7 +148,7 @@ def _packer(encoder: WordEncoder, sentence_ends: np.ndarray, length: int):
         ids = np.concatenate([part for document in encoded for part in (document, end)])
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
         ends = np.cumsum(sizes)
-        positions, penalties = possible_cuts(ids, ends, sentence_ends)
+        positions, penalties = possible_cuts(ids, ends, sentence_ends, min(STRETCH, length))
         cuts = np.array(best_cuts(positions.tolist(), penalties.tolist(), length))
         stops = np.union1d(ends, cuts)
         starts = np.concatenate(([0], stops[:-1]))

@@ -24,8 +24,6 @@ from wardwatch.sources.tables import read_table
 
 #: Labelled documents used for fitting, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
-#: Words a model can weigh at most, the most telling ones first.
-VOCABULARY = 4_000
 #: Least likelihood ratio statistic, and documents, of a telling word.
 LEAST_EVIDENCE = 12.0
 LEAST_DOCUMENTS = 3
@@ -85,7 +83,7 @@ def labelled_words(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
 def swap_counts(mentions: Counter[str]) -> dict[tuple[str, str], float]:
     """How often each identity term is swapped for each other one of its sets.
 
-    Only the swapped words' weights change a score, so equal swaps are
+    Only the swapped words' features change a score, so equal swaps are
     counted instead of scoring each sentence twice.
     """
     swaps: dict[tuple[str, str], float] = {}
@@ -96,11 +94,12 @@ def swap_counts(mentions: Counter[str]) -> dict[tuple[str, str], float]:
     return swaps
 
 
-def fit(rows: np.ndarray, words: np.ndarray, toxic: np.ndarray, n_words: int, swaps: list[tuple[int, int, float]]) -> tuple[np.ndarray, float]:
+def fit(rows: np.ndarray, words: np.ndarray, toxic: np.ndarray, n_words: int, swaps: list[tuple[list[int], list[int], float]]) -> tuple[np.ndarray, float]:
     """(weights, bias) of the regularised logistic regression.
 
-    Document ``rows[i]`` has word ``words[i]``; ``swaps`` are (word, other,
-    times).  Fitted by Adam over all documents at once.  Each step hides some
+    Document ``rows[i]`` has word ``words[i]``; ``swaps`` are (features that
+    go, features that come, times), and the change of the whole score by each
+    is penalised.  Fitted by Adam over all documents at once.  Each step hides some
     words at random, so that abusive words that mostly occur together each
     learn to tell on their own.  The random numbers are seeded, and the words
     sorted, so the fit is repeatable.
@@ -108,7 +107,10 @@ def fit(rows: np.ndarray, words: np.ndarray, toxic: np.ndarray, n_words: int, sw
     n = len(toxic)
     order, random = np.lexsort((words, rows)), np.random.default_rng(1)
     all_rows, all_words = rows[order], words[order]
-    a, b, times = (np.array(v, kind) for v, kind in zip(zip(*swaps), (int, int, float))) if swaps else (np.empty(0, int), np.empty(0, int), np.empty(0))
+    # Swap ``swap[i]`` changes the score by ``sign[i]`` times the weight of ``changed[i]``.
+    parts = [(i, feature, sign) for i, (gone, come, _) in enumerate(swaps) for sign, side in ((1, gone), (-1, come)) for feature in side]
+    swap, changed, sign = np.array(parts, int).reshape(-1, 3).T
+    times = np.array([times for *_, times in swaps], float)
     rate = min(max(toxic.mean(), 0.5 / n), 1 - 0.5 / n)
     at = np.append(np.zeros(n_words), np.log(rate / (1 - rate)))
     mean, square = np.zeros(n_words + 1), np.zeros(n_words + 1)
@@ -117,8 +119,8 @@ def fit(rows: np.ndarray, words: np.ndarray, toxic: np.ndarray, n_words: int, sw
         rows, words = all_rows[seen], all_words[seen]
         z = at[-1] + np.bincount(rows, at[words], n)
         error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic) / n
-        change = 2 * SWAP_PENALTY * times * (at[a] - at[b]) / n
-        slope = np.append(np.bincount(words, error[rows], n_words) + 2 * SHRINK * at[:-1] + np.bincount(a, change, n_words) - np.bincount(b, change, n_words), error.sum())
+        change = 2 * SWAP_PENALTY * times * np.bincount(swap, sign * at[changed], len(times)) / n
+        slope = np.append(np.bincount(words, error[rows], n_words) + 2 * SHRINK * at[:-1] + np.bincount(changed, sign * change[swap], n_words), error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         at -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return at[:-1], float(at[-1])
@@ -128,7 +130,7 @@ def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMEN
     """(weight by word, bias) from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     Spark finds the telling words; what comes to the driver is bounded by
-    ``limit`` documents and ``VOCABULARY`` words.  Without labelled documents
+    ``limit`` documents and their telling words.  Without labelled documents
     there are no weights and the bias says "not toxic".
     """
     labelled = cut(labelled_words(documents, labels, limit).withColumn("row", F.monotonically_increasing_id()))
@@ -139,13 +141,14 @@ def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMEN
     swaps = swap_counts(mentions)
     each = labelled.select("row", "toxic", F.explode("words").alias("word"))
     counted = each.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).withColumn("evidence", _evidence(F.col("n"), F.col("toxic"), total, total_toxic))
-    telling = [r[0] for r in counted.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("evidence") >= LEAST_EVIDENCE)).orderBy(F.desc("evidence"), "word").limit(VOCABULARY).select("word").collect()]
+    telling = [r[0] for r in counted.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("evidence") >= LEAST_EVIDENCE)).orderBy("word").select("word").collect()]
     vocabulary = {word: i for i, word in enumerate(dict.fromkeys([*telling, *(t for pair in swaps for t in pair)]))}
+    numbers = {term: [vocabulary[f] for f in sorted(features(term.encode()) & vocabulary.keys())] for pair in swaps for term in pair}
     chosen = labelled.sparkSession.createDataFrame(list(vocabulary.items()), "word string, number int")
     found = each.join(F.broadcast(chosen), "word").select("row", "number").toArrow()
     truth = labelled.select("row", "toxic").orderBy("row").toArrow()
     rows = np.searchsorted(truth["row"].to_numpy(), found["row"].to_numpy())
-    weights, bias = fit(rows, found["number"].to_numpy().astype(int), truth["toxic"].to_numpy().astype(float), len(vocabulary), [(vocabulary[a], vocabulary[b], n) for (a, b), n in swaps.items()])
+    weights, bias = fit(rows, found["number"].to_numpy().astype(int), truth["toxic"].to_numpy().astype(float), len(vocabulary), [(numbers[a], numbers[b], n) for (a, b), n in swaps.items()])
     return dict(zip(vocabulary, weights.tolist())), bias
 
 
