@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm.texts import slices
+from wardwatch.llm.texts import bound_batches, slices
 from wardwatch.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -181,6 +181,7 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str, length: int = SEQUE
     kept: each row is packed by itself.  Nothing is shuffled: a task packs the
     rows it reads, in their order, so running it again gives the same pieces.
     """
+    bound_batches()
     doc_type = documents.schema["doc_id"].dataType.simpleString()
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

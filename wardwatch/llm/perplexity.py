@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm.components import cut
-from wardwatch.llm.texts import slices, text_column
+from wardwatch.llm.texts import bound_batches, slices, text_column
 from wardwatch.sources.tables import read_table
 
 ORDER = 4
 LETTERS = 48
+#: Trained together: one of all trusted texts and one of each half.
+MODELS = 3
+#: Bytes of text after which a task hands on its 32-bit counts.
+COUNTED = 1 << 31
 #: Trusted ids up to this number are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 QUANTILE = 0.995
@@ -80,18 +85,36 @@ def n_grams(classes: np.ndarray, text: bytes) -> np.ndarray:
 
 
 def count_n_grams(texts: DataFrame) -> DataFrame:
-    """(gram, n) over one text column; each task sends one row per distinct n-gram."""
+    """(gram, n) over one text column, for three models at once; each task sends one row per distinct n-gram.
+
+    ``gram`` is the n-gram's number times ``MODELS`` plus the model: 0 counts
+    all texts, 1 and 2 those of either half.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, counts = character_classes(), np.zeros(LETTERS**ORDER, np.int64)
+        classes, counts, most = character_classes(), np.zeros((2, LETTERS**ORDER), np.uint32), 0
+
+        def found() -> pa.RecordBatch:
+            half, gram = np.nonzero(counts)
+            return pa.RecordBatch.from_pydict({"gram": gram * MODELS + 1 + half, "n": counts[half, gram].astype(np.int64)})
+
         for batch in batches:
             for run in slices(batch.column(0)):
-                found, times = np.unique(np.concatenate([n_grams(classes, t) for t in run]), return_counts=True)
-                counts[found] += times
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"gram": seen, "n": counts[seen]})
-
-    return texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+                if most > COUNTED:
+                    yield found()
+                    counts[:], most = 0, 0
+                for half in (0, 1):
+                    grams = [n_grams(classes, t) for t in run if crc32(t) % 2 == half]
+                    if grams:
+                        seen, times = np.unique(np.concatenate(grams), return_counts=True)
+                        counts[half, seen] += times.astype(np.uint32)
+                most += sum(map(len, run))
+        yield found()
+
+    bound_batches()
+    halves = texts.mapInArrow(count, "gram bigint, n bigint")
+    both = F.explode(F.array("gram", F.col("gram") - F.col("gram") % MODELS)).alias("gram")
+    return halves.select(both, "n").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -105,51 +128,73 @@ def only_trusted(rows: DataFrame, trusted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(trusted) if small else trusted, "doc_id", "left_semi")
 
 
-def discounts(counts: DataFrame) -> list[float]:
-    """What Kneser-Ney takes from n-grams seen once, twice, and more often."""
-    ones, twos, threes, fours = (float(v) for v in counts.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first())
-    share = ones / (ones + 2 * twos) if ones else 0.0
-    of = lambda i, now, more: min(max(i - (i + 1) * share * more / now, 0.0), float(i)) if now else 0.5 * i
-    return [of(1, ones, twos), of(2, twos, threes), of(3, threes, fours)]
+def discounts(counts: DataFrame, models: int = 1) -> list[float]:
+    """What Kneser-Ney takes from n-grams seen once, twice, and more often, for each model."""
+    seen = [F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]
+    known = {r[0]: map(float, r[1:]) for r in counts.groupBy(F.col("gram") % models).agg(*seen).collect()}
+    taken = []
+    for model in range(models):
+        ones, twos, threes, fours = known.get(model, [0.0] * 4)
+        share = ones / (ones + 2 * twos) if ones else 0.0
+        of = lambda i, now, more: min(max(i - (i + 1) * share * more / now, 0.0), float(i)) if now else 0.5 * i
+        taken += [of(1, ones, twos), of(2, twos, threes), of(3, threes, fours)]
+    return taken
 
 
 def probabilities(counts: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """For each order from 1: (gram, p) of the n-grams seen, and (history, weight) of the order below.
 
     The highest order uses the counts, the others how many characters were
-    seen before an n-gram.
+    seen before an n-gram.  All numbers end in the model, as in ``count_n_grams``.
     """
+    gram = F.col("gram")
     orders = [counts]
     for order in range(ORDER - 1, 0, -1):
-        orders.append(cut(orders[-1].groupBy((F.col("gram") % LETTERS**order).alias("gram")).agg(F.count("*").alias("n"))))
-    below = counts.sparkSession.createDataFrame([(0, 1 / LETTERS)], "suffix bigint, lower double")
+        orders.append(cut(orders[-1].groupBy((gram % (MODELS * LETTERS**order)).alias("gram")).agg(F.count("*").alias("n"))))
+    below = counts.sparkSession.createDataFrame([(m, 1 / LETTERS) for m in range(MODELS)], "suffix bigint, lower double")
     for order, seen in enumerate(reversed(orders), 1):
-        once, twice, more = discounts(seen)
-        taken = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
-        seen = seen.select("gram", F.floor(F.col("gram") / LETTERS).alias("history"), (F.col("gram") % LETTERS ** (order - 1)).alias("suffix"), "n", taken.alias("taken"))
+        taken = F.array(*map(F.lit, discounts(seen, MODELS)))[(gram % MODELS * 3 + F.least("n", F.lit(3)) - 1).cast("int")]
+        history = F.floor(gram / (MODELS * LETTERS)) * MODELS + gram % MODELS
+        seen = seen.select("gram", history.alias("history"), (gram % (MODELS * LETTERS ** (order - 1))).alias("suffix"), "n", taken.alias("taken"))
         histories = seen.groupBy("history").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("weight"))
         p = (F.col("n") - F.col("taken")) / F.col("total") + F.col("weight") * F.col("lower")
         grams = cut(seen.join(histories, "history").join(below, "suffix").select("gram", p.alias("p")))
         yield grams, histories.select("history", "weight")
-        below = grams.select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
+        below = grams.select(gram.alias("suffix"), F.col("p").alias("lower"))
 
 
-def train(trusted: DataFrame) -> np.ndarray:
+def _by_model(values: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(numbers without the model, values) of each model, from two columns of at most ``MODELS * LETTERS ** ORDER`` rows."""
+    number, value = values.columns
+    rows = values.select(F.col(number).cast("int"), F.col(value).cast("float")).toArrow()
+    numbers, found = (rows[c].to_numpy() for c in (number, value))
+    return [(numbers[numbers % MODELS == m] // MODELS, found[numbers % MODELS == m]) for m in range(MODELS)]
+
+
+def train_with_halves(trusted: DataFrame) -> list[np.ndarray]:
     """Bits that each n-gram's last character costs, from documents with a ``text``.
 
-    N-grams never seen get the probability of the order below times their
-    history's weight.  Without any text all characters cost the same.
+    The first table is the model of all texts, the others those of the texts
+    whose CRC-32 is even and odd.  N-grams never seen get the probability of
+    the order below times their history's weight.  Without any text all
+    characters cost the same.
     """
     counts = cut(count_n_grams(trusted.select("text")))
-    table = np.full(1, 1 / LETTERS, np.float32)
+    tables = [np.full(1, 1 / LETTERS, np.float32)] * MODELS
     for order, (grams, histories) in enumerate(probabilities(counts), 1):
-        weight = np.ones(LETTERS ** (order - 1), np.float32)
-        known = histories.toArrow()
-        weight[known["history"].to_numpy()] = known["weight"].to_numpy()
-        table = np.repeat(weight, LETTERS) * np.tile(table, LETTERS)
-        known = grams.toArrow()
-        table[known["gram"].to_numpy()] = known["p"].to_numpy()
-    return -np.log2(np.maximum(table, np.float32(1e-9)))
+        for model, ((history, weight), (gram, p)) in enumerate(zip(_by_model(histories), _by_model(grams))):
+            weights = np.ones(LETTERS ** (order - 1), np.float32)
+            weights[history] = weight
+            table = np.repeat(weights, LETTERS)
+            table *= np.tile(tables[model], LETTERS)
+            table[gram] = p
+            tables[model] = table
+    return [-np.log2(np.maximum(table, np.float32(1e-9))) for table in tables]
+
+
+def train(trusted: DataFrame) -> np.ndarray:
+    """The model of all texts alone; see ``train_with_halves``."""
+    return train_with_halves(trusted)[0]
 
 
 def score_column(spark: SparkSession, model: np.ndarray, text: Column) -> Column:
@@ -194,15 +239,15 @@ def _language() -> Column:
     return F.coalesce("lang", F.lit("")).alias("language")
 
 
-def held_out_limits(known: DataFrame) -> Column:
-    """``language_limits`` from trusted (text, lang), each half scored by a model of the other.
+def held_out_limits(known: DataFrame, halves: list[np.ndarray]) -> Column:
+    """``language_limits`` from trusted (text, lang), each half scored by the model of the other.
 
     Copies of a text are in one half, so no text is scored by a model that has seen it.
     """
-    half = F.pmod(F.xxhash64("text"), F.lit(2))
-    score = lambda i: score_column(known.sparkSession, train(known.where(half != i)), F.col("text")).alias("score")
-    scored = [cut(known.where(half == i).select(_language(), score(i)).select("language", "score.*")) for i in (0, 1)]
-    return language_limits(scored[0].union(scored[1]))
+    half = F.crc32("text") % 2
+    score = lambda model: score_column(known.sparkSession, model, F.col("text")).alias("score")
+    scored = [known.where(half == i).select(_language(), score(halves[1 - i])).select("language", "score.*") for i in (0, 1)]
+    return language_limits(cut(scored[0].union(scored[1])))
 
 
 def perplexities(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -214,9 +259,9 @@ def perplexities(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     trusted = cut(trusted_ids(labels))
     known = only_trusted(documents.select("doc_id", "text", "lang"), trusted)
-    model = train(known)
+    model, *halves = train_with_halves(known)
     scored = cut(documents.select("doc_id", _language(), score_column(documents.sparkSession, model, F.col("text")).alias("score")).select("doc_id", "language", "score.*"))
-    most = held_out_limits(known)
+    most = held_out_limits(known, halves)
     surprise = _surprise(F.col("bits"), F.col("chars"))
     return scored.select("doc_id", F.pow(F.lit(2.0), "bits").alias("perplexity"), F.pow(F.lit(2.0), most + F.col("bits") - surprise).alias("most"), F.coalesce(surprise <= most, F.lit(True)).alias("kept"))
 
@@ -225,9 +270,9 @@ def without_poor(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` whose perplexity their language allows, all columns kept."""
     spark, trusted = documents.sparkSession, cut(trusted_ids(labels))
     known = only_trusted(documents.select("doc_id", "text", "lang"), trusted)
-    model = train(known)
+    model, *halves = train_with_halves(known)
     score = lambda: score_column(spark, model, F.col("text"))
-    most = held_out_limits(known)
+    most = held_out_limits(known, halves)
     judged = documents.select(F.struct("*").alias("document"), _language(), score().alias("score"))
     kept = judged.where(F.coalesce(_surprise(F.col("score.bits"), F.col("score.chars")) <= most, F.lit(True)))
     return kept.select("document.*")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,10 @@ PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).low
 #: Texts handed to an operator at once hold at most this many bytes, or are one text.
 SLICE_BYTES = 2_000_000
 
+#: Spark hands texts to Python in batches of about this size, or one longer text.
+BATCH_BYTES = 8_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextFunction = Callable[[list[bytes]], list]
 
 
@@ -46,6 +50,17 @@ def slices(column: pa.Array) -> Iterator[list[bytes]]:
         at = end
 
 
+def bound_batches() -> None:
+    """Have the session send texts to Python in batches of ``BATCH_BYTES``, unless it sets a size itself.
+
+    A batch is held by the JVM and by Python at once, for each task and each
+    Python step in it, so Spark's default of 64 MB adds up on small executors.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark and spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def text_column(build: Callable[[], TextFunction], schema: str) -> Callable[[Column], Column]:
     """A column function that computes a struct (or value) of type ``schema`` from a text.
 
@@ -54,6 +69,7 @@ def text_column(build: Callable[[], TextFunction], schema: str) -> Callable[[Col
     is marked non-deterministic so that Spark computes it once where several
     of its fields are used.
     """
+    bound_batches()
     kind = to_arrow_type(StructType.fromDDL(f"v {schema}")["v"].dataType)
 
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
