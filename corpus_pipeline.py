@@ -3,6 +3,13 @@
 ``STAGES`` lists the stages in order.  Each takes (spark, docs, data_dir) and
 returns a DataFrame, which is written as Parquet and read again as the next
 stage's documents.
+
+Every stage takes any row.  Null and empty texts carry nothing toxic, poor or
+leaked, so they stay until near duplicates are removed, where they are one
+class.  Repeated rows are judged alike, and one of them stays.  Rows without a
+doc_id are judged by their text and kept like others.  Without labels or
+benchmark items the stages that need them drop nothing, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
