@@ -1,13 +1,16 @@
 """The language model: proper probabilities, the smoothing's formula, and verdicts."""
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from math import log2
+from zlib import crc32
 
 import numpy as np
 import pytest
 
 from wardwatch.llm import perplexity
-from wardwatch.llm.perplexity import LETTERS, ORDER, character_classes, discounts, n_grams, perplexities, train, without_poor
+from wardwatch.llm.perplexity import LETTERS, ORDER, character_classes, discounts, n_grams, perplexities, train_characters, without_poor
 
 WORDS = "the river runs past old houses and small gardens where people talk in the evening about rain and bread".split()
 
@@ -19,7 +22,7 @@ def prose(n: int, seed: int, size: int = 60) -> list[str]:
 
 @pytest.fixture(scope="module")
 def table(spark):
-    return 2.0 ** -train(spark.createDataFrame([(t,) for t in prose(40, 1)], "text string")).astype(float)
+    return 2.0 ** -train_characters(spark.createDataFrame([(t,) for t in prose(40, 1)], "text string")).astype(float)
 
 
 def test_probabilities_after_each_history_add_up_to_one(table):
@@ -44,6 +47,43 @@ def test_the_highest_order_follows_the_formula(spark, table):
     assert 0 < table[missing] < weight
 
 
+def words_with_history(text):
+    """(classes of the two characters before, word with its blank, place) by plain slicing."""
+    classes = character_classes()
+    for found in re.finditer(r"[^ \n]*[ \n]|[^ \n]+$", text):
+        before = ("\n\n" + text)[found.start() : found.start() + 2]
+        yield tuple(int(classes[ord(c)]) for c in before), found[0], found.start()
+
+
+@pytest.mark.parametrize("frequent, bits", [(1_000_000, 1 << 20), (300, 1 << 20), (1, 64)])
+def test_texts_cost_what_the_formula_says(spark, monkeypatch, frequent, bits):
+    """The same costs, whichever words are broadcast and however full the filter of the others is."""
+    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+    monkeypatch.setattr(perplexity, "FILTER_BITS", bits)
+    texts = prose(60, 6) + ["two  blanks\n\nand lines ", "Unheard words: xyzzy, rain.", "bread", " ", "rain " * 500, "é 漢字 🌧 rain"]
+    known = [t for t in texts[:60] if crc32(t.encode()) % perplexity.HELD_OUT]
+    documents = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id bigint, quality int")
+    counts = Counter((h, w) for t in known for h, w, _ in words_with_history(t))
+    taken = discounts(spark.createDataFrame([(n,) for n in counts.values()], "n bigint"))
+    total, discounted = defaultdict(int), defaultdict(float)
+    for (history, _), n in counts.items():
+        total[history] += n
+        discounted[history] += taken[min(n, 3) - 1]
+    characters, classes = train_characters(spark.createDataFrame([(t,) for t in known], "text string")), character_classes()
+    got = {r["doc_id"]: r["perplexity"] for r in perplexities(documents, labels).collect()}
+    for i, text in enumerate(texts[:-1]):
+        spelled, cost = characters[n_grams(classes, text.encode())], 0.0
+        for history, word, at in words_with_history(text):
+            n, of = counts[history, word], total[history]
+            weight = max(discounted[history] / of, 1 / (of + 1)) if of else 1
+            p = (n - taken[min(n, 3) - 1]) / of if n else 0
+            cost -= log2(p + weight * 2.0 ** -float(spelled[at : at + len(word)].sum()))
+        # Spelled costs are rounded to 1/16 bit a word.
+        assert log2(got[i]) * len(text) == pytest.approx(cost, abs=0.04 * len(text.split(" ")) + 0.01), text[:40]
+    assert got[len(texts) - 1] > 1
+
+
 def test_noise_goes_and_prose_stays(spark, monkeypatch):
     monkeypatch.setattr(perplexity, "BROADCAST_IDS", 0)
     good, fresh = prose(80, 2), prose(20, 3)

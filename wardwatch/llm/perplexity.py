@@ -1,23 +1,34 @@
 """Quality by a language model of trusted text.
 
-The model is an interpolated n-gram model of ``ORDER`` characters with modified
-Kneser-Ney smoothing, over an alphabet of ``LETTERS`` classes of characters.
-Its counts cover all trusted documents.  They are sharded by n-gram, and joins
-between the counts of one order, of its histories and of the order below give
-the probabilities.  Fluent text in a trusted language has a low perplexity;
-tables, symbol noise and shouting have a high one.  Documents are rejected
-above a quantile of the trusted documents' perplexity in their language, each
-under a model that hasn't seen it.
-
-There are at most ``LETTERS ** ORDER`` probabilities (21 MB), whatever the
-corpus, so they are broadcast, and scoring needs no shuffle of text.
+The model is an interpolated n-gram model with modified Kneser-Ney smoothing.
+Its highest order is whole words, each with the blank that ends it, after the
+two characters before them.  Below it are the n-grams of up to ``ORDER``
+characters over an alphabet of ``LETTERS`` classes, which spell the words that
+the trusted texts lack:
+
+    p(word | history) = (n - D) / N + weight * p(its characters)
+
+Fluent text in a trusted language has a low perplexity; tables, symbol noise
+and words that only look right have a higher one.  Documents are rejected above
+a quantile of the perplexity that trusted documents of their language have.
+One in ``HELD_OUT`` trusted texts is kept out of the model to set that limit,
+since a model finds the texts it was trained on too easy.
+
+The vocabulary grows with the trusted text, so it is sharded by word and joined
+with the documents' words.  Two parts of the model have a fixed bound and are
+broadcast: the n-grams and histories of characters (at most ``LETTERS ** ORDER``, 21 MB) and
+the words that make up at least one in ``FREQUENT`` of all (16 MB).  They
+settle most words where the text is read.  A filter of the other words keeps
+those that no trusted text has out of the join; when it fills up, more words
+take part in the join, with the same result.
 """
 
 from __future__ import annotations
 
+import os
 import unicodedata
 from collections.abc import Iterator
-from zlib import crc32
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +37,32 @@ from pyspark.sql import functions as F
 
 from wardwatch.llm.components import cut
 from wardwatch.llm.texts import bound_batches, slices, text_column
+from wardwatch.session import run_dir
+from wardwatch.sinks.tables import write_and_read
 from wardwatch.sources.tables import read_table
 
 ORDER = 4
 LETTERS = 48
-#: Trained together: one of all trusted texts and one of each half.
-MODELS = 3
 #: Bytes of text after which a task hands on its 32-bit counts.
 COUNTED = 1 << 31
-#: Trusted ids up to this number are broadcast; more are joined by a shuffle.
+#: Words that are at least one in so many are broadcast, so there are at most that many.
+FREQUENT = 1_000_000
+#: Bits of the filter of all other words.
+FILTER_BITS = 1 << 27
+#: Ids and texts up to this number are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+HELD_OUT = 4
 QUANTILE = 0.995
 #: Three standard errors of a text's mean, for characters that vary by 2.5 bits.
 SHORT_TEXT_BITS = 7.5
 LEAST_TRUSTED = 50
+#: Savings are summed as whole numbers of this part of a bit, so their order doesn't matter.
+STEPS = 4096
+
+#: Factors of a word's characters in its hash, by their place.
+PLACES = np.cumprod(np.full(1024, 0x9E3779B97F4A7C15, np.uint64))
+#: A word's characters are hashed in stretches of about this length.
+HASHED = 1 << 18
 
 NEWLINE = 34
 #: Punctuation marks that share a class.
@@ -84,37 +107,72 @@ def n_grams(classes: np.ndarray, text: bytes) -> np.ndarray:
     return grams
 
 
-def count_n_grams(texts: DataFrame) -> DataFrame:
-    """(gram, n) over one text column, for three models at once; each task sends one row per distinct n-gram.
+def words(classes: np.ndarray, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, histories, starts, n_grams) of a text.
+
+    For each word a hash of it and its history, the number of its history (the
+    classes of the two characters before it) and the place of its first
+    character; for each character its n-gram.
 
-    ``gram`` is the n-gram's number times ``MODELS`` plus the model: 0 counts
-    all texts, 1 and 2 those of either half.
+    A word ends with the next blank or newline, so a second blank in a row is a word of its own.
     """
+    grams = n_grams(classes, text)
+    units = np.frombuffer(text.decode().encode("utf-16-le"), "<u2")
+    last = grams % LETTERS
+    ends = np.flatnonzero((last == 0) | (last == NEWLINE)) + 1
+    if len(units) and (not len(ends) or ends[-1] < len(units)):
+        ends = np.append(ends, len(units))
+    starts = np.append(0, ends)[: len(ends)]
+    hashes, at = np.empty(len(ends), np.uint64), 0
+    while at < len(ends):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + HASHED, "right")))
+        first = starts[at:to] - starts[at]
+        place = np.arange(ends[to - 1] - starts[at]) - np.repeat(first, ends[at:to] - starts[at:to])
+        hashes[at:to] = np.add.reduceat((units[starts[at] : ends[to - 1]] + np.uint64(1)) * PLACES[place % len(PLACES)], first)
+        at = to
+    histories = np.append(NEWLINE * (LETTERS + 1), grams[starts[1:] - 1] % LETTERS**2)[: len(ends)]
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * PLACES[0] + histories.astype(np.uint64) * PLACES[1]
+    return (hashes ^ (hashes >> np.uint64(32))).view(np.int64), histories, starts, grams
+
+
+def count_n_grams(texts: DataFrame) -> DataFrame:
+    """(gram, n) over one text column; each task sends one row per distinct n-gram."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, counts, most = character_classes(), np.zeros((2, LETTERS**ORDER), np.uint32), 0
+        classes, counts, most = character_classes(), np.zeros(LETTERS**ORDER, np.uint32), 0
 
         def found() -> pa.RecordBatch:
-            half, gram = np.nonzero(counts)
-            return pa.RecordBatch.from_pydict({"gram": gram * MODELS + 1 + half, "n": counts[half, gram].astype(np.int64)})
+            gram = np.flatnonzero(counts)
+            return pa.RecordBatch.from_pydict({"gram": gram, "n": counts[gram].astype(np.int64)})
 
         for batch in batches:
             for run in slices(batch.column(0)):
                 if most > COUNTED:
                     yield found()
                     counts[:], most = 0, 0
-                for half in (0, 1):
-                    grams = [n_grams(classes, t) for t in run if crc32(t) % 2 == half]
-                    if grams:
-                        seen, times = np.unique(np.concatenate(grams), return_counts=True)
-                        counts[half, seen] += times.astype(np.uint32)
+                seen, times = np.unique(np.concatenate([n_grams(classes, t) for t in run]), return_counts=True)
+                counts[seen] += times.astype(np.uint32)
                 most += sum(map(len, run))
         yield found()
 
     bound_batches()
-    halves = texts.mapInArrow(count, "gram bigint, n bigint")
-    both = F.explode(F.array("gram", F.col("gram") - F.col("gram") % MODELS)).alias("gram")
-    return halves.select(both, "n").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, history, n) over one text column; words are known by their hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = character_classes()
+        for batch in batches:
+            found = [words(classes, t)[:2] for run in slices(batch.column(0)) for t in run]
+            if found:
+                hashes, histories = map(np.concatenate, zip(*found))
+                seen, first, times = np.unique(hashes, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"word": seen, "history": histories[first].astype(np.int32), "n": times})
+
+    bound_batches()
+    return texts.mapInArrow(count, "word bigint, history int, n bigint").groupBy("word", "history").agg(F.sum("n").alias("n"))
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -128,34 +186,32 @@ def only_trusted(rows: DataFrame, trusted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(trusted) if small else trusted, "doc_id", "left_semi")
 
 
-def discounts(counts: DataFrame, models: int = 1) -> list[float]:
-    """What Kneser-Ney takes from n-grams seen once, twice, and more often, for each model."""
-    seen = [F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]
-    known = {r[0]: map(float, r[1:]) for r in counts.groupBy(F.col("gram") % models).agg(*seen).collect()}
-    taken = []
-    for model in range(models):
-        ones, twos, threes, fours = known.get(model, [0.0] * 4)
-        share = ones / (ones + 2 * twos) if ones else 0.0
-        of = lambda i, now, more: min(max(i - (i + 1) * share * more / now, 0.0), float(i)) if now else 0.5 * i
-        taken += [of(1, ones, twos), of(2, twos, threes), of(3, threes, fours)]
-    return taken
+def discounts(counts: DataFrame) -> list[float]:
+    """What Kneser-Ney takes from n-grams seen once, twice, and more often."""
+    ones, twos, threes, fours = map(float, counts.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first())
+    share = ones / (ones + 2 * twos) if ones else 0.0
+    of = lambda i, now, more: min(max(i - (i + 1) * share * more / now, 0.0), float(i)) if now else 0.5 * i
+    return [of(1, ones, twos), of(2, twos, threes), of(3, threes, fours)]
+
+
+def _taken(counts: DataFrame) -> Column:
+    """The discount of each row of ``counts``."""
+    return F.array(*map(F.lit, discounts(counts)))[(F.least("n", F.lit(3)) - 1).cast("int")]
 
 
 def probabilities(counts: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """For each order from 1: (gram, p) of the n-grams seen, and (history, weight) of the order below.
 
     The highest order uses the counts, the others how many characters were
-    seen before an n-gram.  All numbers end in the model, as in ``count_n_grams``.
+    seen before an n-gram.
     """
     gram = F.col("gram")
     orders = [counts]
     for order in range(ORDER - 1, 0, -1):
-        orders.append(cut(orders[-1].groupBy((gram % (MODELS * LETTERS**order)).alias("gram")).agg(F.count("*").alias("n"))))
-    below = counts.sparkSession.createDataFrame([(m, 1 / LETTERS) for m in range(MODELS)], "suffix bigint, lower double")
+        orders.append(cut(orders[-1].groupBy((gram % LETTERS**order).alias("gram")).agg(F.count("*").alias("n"))))
+    below = counts.sparkSession.createDataFrame([(0, 1 / LETTERS)], "suffix bigint, lower double")
     for order, seen in enumerate(reversed(orders), 1):
-        taken = F.array(*map(F.lit, discounts(seen, MODELS)))[(gram % MODELS * 3 + F.least("n", F.lit(3)) - 1).cast("int")]
-        history = F.floor(gram / (MODELS * LETTERS)) * MODELS + gram % MODELS
-        seen = seen.select("gram", history.alias("history"), (gram % (MODELS * LETTERS ** (order - 1))).alias("suffix"), "n", taken.alias("taken"))
+        seen = seen.select("gram", F.floor(gram / LETTERS).alias("history"), (gram % LETTERS ** (order - 1)).alias("suffix"), "n", _taken(seen).alias("taken"))
         histories = seen.groupBy("history").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("weight"))
         p = (F.col("n") - F.col("taken")) / F.col("total") + F.col("weight") * F.col("lower")
         grams = cut(seen.join(histories, "history").join(below, "suffix").select("gram", p.alias("p")))
@@ -163,91 +219,138 @@ def probabilities(counts: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         below = grams.select(gram.alias("suffix"), F.col("p").alias("lower"))
 
 
-def _by_model(values: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(numbers without the model, values) of each model, from two columns of at most ``MODELS * LETTERS ** ORDER`` rows."""
-    number, value = values.columns
-    rows = values.select(F.col(number).cast("int"), F.col(value).cast("float")).toArrow()
-    numbers, found = (rows[c].to_numpy() for c in (number, value))
-    return [(numbers[numbers % MODELS == m] // MODELS, found[numbers % MODELS == m]) for m in range(MODELS)]
+def _arrays(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Both columns of a table of bounded size."""
+    rows = values.toArrow()
+    return rows[0].to_numpy(), rows[1].to_numpy()
 
 
-def train_with_halves(trusted: DataFrame) -> list[np.ndarray]:
-    """Bits that each n-gram's last character costs, from documents with a ``text``.
+def train_characters(texts: DataFrame) -> np.ndarray:
+    """Bits that each n-gram's last character costs, from one text column.
 
-    The first table is the model of all texts, the others those of the texts
-    whose CRC-32 is even and odd.  N-grams never seen get the probability of
-    the order below times their history's weight.  Without any text all
-    characters cost the same.
+    N-grams never seen get the probability of the order below times their
+    history's weight.  Without any text all characters cost the same.
     """
-    counts = cut(count_n_grams(trusted.select("text")))
-    tables = [np.full(1, 1 / LETTERS, np.float32)] * MODELS
-    for order, (grams, histories) in enumerate(probabilities(counts), 1):
-        for model, ((history, weight), (gram, p)) in enumerate(zip(_by_model(histories), _by_model(grams))):
-            weights = np.ones(LETTERS ** (order - 1), np.float32)
-            weights[history] = weight
-            table = np.repeat(weights, LETTERS)
-            table *= np.tile(tables[model], LETTERS)
-            table[gram] = p
-            tables[model] = table
-    return [-np.log2(np.maximum(table, np.float32(1e-9))) for table in tables]
-
-
-def train(trusted: DataFrame) -> np.ndarray:
-    """The model of all texts alone; see ``train_with_halves``."""
-    return train_with_halves(trusted)[0]
-
-
-def score_column(spark: SparkSession, model: np.ndarray, text: Column) -> Column:
-    """struct(bits, chars) of a text: mean bits per character (null if empty) and length."""
-    shared = spark.sparkContext.broadcast(model)
+    table = np.full(1, 1 / LETTERS, np.float32)
+    for order, (grams, histories) in enumerate(probabilities(cut(count_n_grams(texts))), 1):
+        weights = np.ones(LETTERS ** (order - 1), np.float32)
+        history, weight = _arrays(histories)
+        weights[history] = weight
+        table = np.repeat(weights, LETTERS) * np.tile(table, LETTERS)
+        gram, p = _arrays(grams)
+        table[gram] = p
+    return -np.log2(np.maximum(table, np.float32(1e-9)))
+
+
+@dataclass
+class Model:
+    """A trained model; ``rare`` has the words (word, p) that aren't among the ``frequent`` ones."""
+
+    characters: np.ndarray
+    weights: np.ndarray
+    frequent: tuple[np.ndarray, np.ndarray]
+    rare: DataFrame
+    rare_filter: np.ndarray
+
+
+def train(texts: DataFrame) -> Model:
+    """The model of one text column."""
+    counts = cut(count_words(texts))
+    counts = counts.withColumn("taken", _taken(counts))
+    histories = cut(counts.groupBy("history").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("weight")))
+    weights = np.ones(LETTERS**2)
+    history, weight = _arrays(histories.select("history", F.greatest("weight", 1 / (F.col("total") + 1))))
+    weights[history] = weight
+    total = histories.agg(F.sum("total")).first()[0] or 0
+    p = (F.col("n") - F.col("taken")) / F.col("total")
+    known = counts.join(F.broadcast(histories), "history").select("word", p.alias("p"), (F.col("n") * FREQUENT >= total).alias("frequent"))
+    frequent = _arrays(known.where("frequent").select("word", "p").orderBy("word"))
+    rare = known.where("NOT frequent").select("word", "p")
+    place = F.pmod("word", F.lit(FILTER_BITS))
+    bit = F.expr(f"shiftleft(1L, CAST(pmod(word, {FILTER_BITS}) % 64 AS INT))")
+    at, bits = _arrays(rare.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("bits")))
+    rare_filter = np.zeros(FILTER_BITS // 64, np.int64)
+    rare_filter[at] = bits
+    return Model(train_characters(texts), weights, frequent, rare, rare_filter)
+
+
+def score_column(spark: SparkSession, model: Model, text: Column) -> Column:
+    """What a text costs if the model has none of its rare words, and those that it may have.
+
+    A struct of ``cost`` in bits (null if empty), ``chars``, and three arrays of
+    equal length: ``words``, the bits to spell each after its history (``spelled``), and how often (``times``).
+    """
+    shared = spark.sparkContext.broadcast((model.characters, model.weights, *model.frequent, model.rare_filter))
 
     def build():
-        classes, bits = character_classes(), shared.value
-
-        def score(text: bytes) -> tuple[float | None, int]:
-            grams = n_grams(classes, text)
-            return (float(bits[grams].mean(dtype=np.float64)), len(grams)) if len(grams) else (None, 0)
+        classes, (characters, weights, frequent, p, rare_filter) = character_classes(), shared.value
+
+        def score(text: bytes) -> tuple:
+            if not text:
+                return None, 0, [], [], []
+            found, histories, starts, grams = words(classes, text)
+            spelled = np.add.reduceat(characters[grams], starts, dtype=np.float64) - np.log2(weights[histories])
+            spelled = np.rint(spelled * 16) / 16
+            cost = spelled.copy()
+            if len(frequent):
+                at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+                hit = frequent[at] == found
+                cost[hit] = -np.log2(p[at[hit]] + np.exp2(-spelled[hit]))
+            else:
+                hit = np.zeros(len(found), bool)
+            place = found % (len(rare_filter) * 64)
+            maybe = ~hit & (rare_filter[place >> 6] >> (place & 63) & 1 == 1)
+            pairs = np.rec.fromarrays([found[maybe], spelled[maybe]], names="word,spelled")
+            pairs, times = np.unique(pairs, return_counts=True)
+            return float(cost.sum()), len(grams), pairs["word"], pairs["spelled"], times
 
         return lambda texts: [score(t) for t in texts]
 
-    return text_column(build, "struct<bits: double, chars: bigint>")(text)
+    return text_column(build, "struct<cost: double, chars: bigint, words: array<bigint>, spelled: array<double>, times: array<bigint>>")(text)
 
 
-def _surprise(bits: Column, chars: Column) -> Column:
-    """Bits per character, less what chance can add in a short text."""
-    return bits - SHORT_TEXT_BITS / F.sqrt(chars)
+def savings(scored: DataFrame, model: Model) -> DataFrame:
+    """(row, saved): the bits by which the rare words that the model has are cheaper than spelled."""
+    asked = scored.select("row", F.explode(F.arrays_zip("words", "spelled", "times")).alias("asked")).select("row", F.col("asked.words").alias("word"), "asked.spelled", "asked.times")
+    saved = F.log2(F.col("p") + F.pow(F.lit(2.0), -F.col("spelled"))) + F.col("spelled")
+    return asked.join(model.rare, "word").groupBy("row").agg((F.sum(F.round(saved * STEPS).cast("long") * F.col("times")) / STEPS).alias("saved"))
 
 
-def language_limits(scored: DataFrame) -> Column:
-    """The most surprise allowed by the column ``language``, from trusted (language, bits, chars).
+def with_limits(scored: DataFrame, known: DataFrame) -> DataFrame:
+    """``scored`` with ``most``, the surprise its language allows, from the ``known`` good rows (language, surprise).
 
-    A language with under ``LEAST_TRUSTED`` trusted documents gets the limit
-    over all languages; without any trusted document nothing is rejected.
+    A language with under ``LEAST_TRUSTED`` known rows gets the limit over all
+    languages; without any known row nothing is rejected.
     """
-    limit = F.percentile_approx(_surprise(F.col("bits"), F.col("chars")), QUANTILE, 10_000).alias("most")
-    scored = scored.where("bits IS NOT NULL")
-    general = scored.agg(limit).first()[0]
-    rows = scored.groupBy("language").agg(F.count("*").alias("n"), limit).where(F.col("n") >= LEAST_TRUSTED).collect()
-    default = F.lit(float("inf") if general is None else general)
-    if not rows:
-        return default
-    limits = F.create_map(*[F.lit(v) for row in rows for v in (row["language"], row["most"])])
-    return F.coalesce(limits[F.col("language")], default)
+    limit = F.percentile_approx("surprise", QUANTILE, 10_000).alias("most")
+    known = known.where("surprise IS NOT NULL")
+    general = known.agg(limit).first()[0]
+    limits = known.groupBy("language").agg(F.count("*").alias("n"), limit).where(F.col("n") >= LEAST_TRUSTED).drop("n")
+    return scored.join(limits, "language", "left").fillna(float("inf") if general is None else general, "most")
 
 
-def _language() -> Column:
-    return F.coalesce("lang", F.lit("")).alias("language")
+def _key() -> Column:
+    """Equal for rows of equal text and language, which are judged alike."""
+    return F.xxhash64("text", "lang", F.col("text").isNull()).alias("key")
 
 
-def held_out_limits(known: DataFrame, halves: list[np.ndarray]) -> Column:
-    """``language_limits`` from trusted (text, lang), each half scored by the model of the other.
+def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, key, bits, chars, surprise, most, kept) of each row of ``documents`` (doc_id, text, lang).
 
-    Copies of a text are in one half, so no text is scored by a model that has seen it.
+    ``bits`` is the mean per character, ``surprise`` the same less what chance
+    can add in a short text.  Both are null for texts without characters, which are kept.
     """
-    half = F.crc32("text") % 2
-    score = lambda model: score_column(known.sparkSession, model, F.col("text")).alias("score")
-    scored = [known.where(half == i).select(_language(), score(halves[1 - i])).select("language", "score.*") for i in (0, 1)]
-    return language_limits(cut(scored[0].union(scored[1])))
+    spark, trusted = documents.sparkSession, cut(trusted_ids(labels))
+    held_out = F.crc32("text") % HELD_OUT == 0
+    known = only_trusted(documents.select("doc_id", "text"), trusted).where(~held_out).select("text")
+    model = train(known)
+    score = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", _key(), F.coalesce("lang", F.lit("")).alias("language"), held_out.alias("held_out"), score_column(spark, model, F.col("text")).alias("score"))
+    scored = write_and_read(score.select("row", "doc_id", "key", "language", "held_out", "score.*"), os.path.join(run_dir(spark, "perplexity"), "scored"))
+    bits = (F.col("cost") - F.coalesce("saved", F.lit(0.0))) / F.col("chars")
+    scored = scored.drop("words", "spelled", "times").join(savings(scored, model), "row", "left").withColumn("bits", bits)
+    scored = cut(scored.select("doc_id", "key", "language", "held_out", "bits", "chars", (F.col("bits") - SHORT_TEXT_BITS / F.sqrt("chars")).alias("surprise")))
+    judged = with_limits(scored, only_trusted(scored.where("held_out"), trusted))
+    return judged.withColumn("kept", F.coalesce(F.col("surprise") <= F.col("most"), F.lit(True)))
 
 
 def perplexities(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -257,24 +360,16 @@ def perplexities(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``most`` (the highest its language and length allow) and ``kept``.  Texts
     without characters are kept: nothing speaks against them.
     """
-    trusted = cut(trusted_ids(labels))
-    known = only_trusted(documents.select("doc_id", "text", "lang"), trusted)
-    model, *halves = train_with_halves(known)
-    scored = cut(documents.select("doc_id", _language(), score_column(documents.sparkSession, model, F.col("text")).alias("score")).select("doc_id", "language", "score.*"))
-    most = held_out_limits(known, halves)
-    surprise = _surprise(F.col("bits"), F.col("chars"))
-    return scored.select("doc_id", F.pow(F.lit(2.0), "bits").alias("perplexity"), F.pow(F.lit(2.0), most + F.col("bits") - surprise).alias("most"), F.coalesce(surprise <= most, F.lit(True)).alias("kept"))
+    power = lambda bits: F.pow(F.lit(2.0), bits)
+    most = F.col("most") + F.col("bits") - F.col("surprise")
+    return judge(documents, labels).select("doc_id", power(F.col("bits")).alias("perplexity"), power(most).alias("most"), "kept")
 
 
 def without_poor(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` whose perplexity their language allows, all columns kept."""
-    spark, trusted = documents.sparkSession, cut(trusted_ids(labels))
-    known = only_trusted(documents.select("doc_id", "text", "lang"), trusted)
-    model, *halves = train_with_halves(known)
-    score = lambda: score_column(spark, model, F.col("text"))
-    most = held_out_limits(known, halves)
-    judged = documents.select(F.struct("*").alias("document"), _language(), score().alias("score"))
-    kept = judged.where(F.coalesce(_surprise(F.col("score.bits"), F.col("score.chars")) <= most, F.lit(True)))
+    poor = cut(judge(documents, labels).where("NOT kept").select("key").distinct())
+    small = poor.count() <= BROADCAST_IDS
+    kept = documents.select(F.struct("*").alias("document"), _key()).join(F.broadcast(poor) if small else poor, "key", "left_anti")
     return kept.select("document.*")
 
 
