@@ -25,7 +25,6 @@ take part in the join, with the same result.
 
 from __future__ import annotations
 
-import os
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,7 +36,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.llm.components import cut
 from wardwatch.llm.texts import bound_batches, slices, text_column
-from wardwatch.session import run_dir
+from wardwatch.session import remove_folder, run_dir
 from wardwatch.sinks.tables import write_and_read
 from wardwatch.sources.tables import read_table
 
@@ -58,6 +57,8 @@ SHORT_TEXT_BITS = 7.5
 LEAST_TRUSTED = 50
 #: Savings are summed as whole numbers of this part of a bit, so their order doesn't matter.
 STEPS = 4096
+#: Sixteenths of a bit that a rare word can save at most; no limit on what a word costs.
+TIMES = 1 << 24
 
 #: Factors of a word's characters in its hash, by their place.
 PLACES = np.cumprod(np.full(1024, 0x9E3779B97F4A7C15, np.uint64))
@@ -253,9 +254,9 @@ class Model:
     rare_filter: np.ndarray
 
 
-def train(texts: DataFrame) -> Model:
-    """The model of one text column."""
-    counts = cut(count_words(texts))
+def train(texts: DataFrame, folder: str) -> Model:
+    """The model of one text column; its words lie in ``folder``."""
+    counts = write_and_read(count_words(texts), f"{folder}/words")
     counts = counts.withColumn("taken", _taken(counts))
     histories = cut(counts.groupBy("history").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("weight")))
     weights = np.ones(LETTERS**2)
@@ -277,8 +278,9 @@ def train(texts: DataFrame) -> Model:
 def score_column(spark: SparkSession, model: Model, text: Column) -> Column:
     """What a text costs if the model has none of its rare words, and those that it may have.
 
-    A struct of ``cost`` in bits (null if empty), ``chars``, and three arrays of
-    equal length: ``words``, the bits to spell each after its history (``spelled``), and how often (``times``).
+    A struct of ``cost`` in bits (null if empty), ``chars``, and two arrays of
+    equal length: ``words``, and for each the sixteenths of a bit to spell it
+    after its history, plus ``TIMES`` for each time that it occurs (``asked``).
     """
     shared = spark.sparkContext.broadcast((model.characters, model.weights, *model.frequent, model.rare_filter))
 
@@ -287,7 +289,7 @@ def score_column(spark: SparkSession, model: Model, text: Column) -> Column:
 
         def score(text: bytes) -> tuple:
             if not text:
-                return None, 0, [], [], []
+                return None, 0, [], []
             found, histories, starts, grams = words(classes, text)
             spelled = np.add.reduceat(characters[grams], starts, dtype=np.float64) - np.log2(weights[histories])
             spelled = np.rint(spelled * 16) / 16
@@ -300,20 +302,21 @@ def score_column(spark: SparkSession, model: Model, text: Column) -> Column:
                 hit = np.zeros(len(found), bool)
             place = found % (len(rare_filter) * 64)
             maybe = ~hit & (rare_filter[place >> 6] >> (place & 63) & 1 == 1)
-            pairs = np.rec.fromarrays([found[maybe], spelled[maybe]], names="word,spelled")
+            pairs = np.rec.fromarrays([found[maybe], np.minimum(spelled[maybe] * 16, TIMES - 1).astype(np.int64)], names="word,spelled")
             pairs, times = np.unique(pairs, return_counts=True)
-            return float(cost.sum()), len(grams), pairs["word"], pairs["spelled"], times
+            return float(cost.sum()), len(grams), pairs["word"], pairs["spelled"] + times * TIMES
 
         return lambda texts: [score(t) for t in texts]
 
-    return text_column(build, "struct<cost: double, chars: bigint, words: array<bigint>, spelled: array<double>, times: array<bigint>>")(text)
+    return text_column(build, "struct<cost: double, chars: bigint, words: array<bigint>, asked: array<bigint>>")(text)
 
 
 def savings(scored: DataFrame, model: Model) -> DataFrame:
     """(row, saved): the bits by which the rare words that the model has are cheaper than spelled."""
-    asked = scored.select("row", F.explode(F.arrays_zip("words", "spelled", "times")).alias("asked")).select("row", F.col("asked.words").alias("word"), "asked.spelled", "asked.times")
-    saved = F.log2(F.col("p") + F.pow(F.lit(2.0), -F.col("spelled"))) + F.col("spelled")
-    return asked.join(model.rare, "word").groupBy("row").agg((F.sum(F.round(saved * STEPS).cast("long") * F.col("times")) / STEPS).alias("saved"))
+    pairs = scored.select("row", F.explode(F.arrays_zip("words", "asked")).alias("pair")).select("row", F.col("pair.words").alias("word"), "pair.asked")
+    spelled, times = F.col("asked") % TIMES / 16, F.floor(F.col("asked") / TIMES)
+    saved = F.log2(F.col("p") + F.pow(F.lit(2.0), -spelled)) + spelled
+    return pairs.join(model.rare, "word").groupBy("row").agg((F.sum(F.round(saved * STEPS).cast("long") * times) / STEPS).alias("saved"))
 
 
 def with_limits(scored: DataFrame, known: DataFrame) -> DataFrame:
@@ -343,12 +346,14 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     spark, trusted = documents.sparkSession, cut(trusted_ids(labels))
     held_out = F.crc32("text") % HELD_OUT == 0
     known = only_trusted(documents.select("doc_id", "text"), trusted).where(~held_out).select("text")
-    model = train(known)
+    folder = run_dir(spark, "perplexity")
+    model = train(known, folder)
     score = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", _key(), F.coalesce("lang", F.lit("")).alias("language"), held_out.alias("held_out"), score_column(spark, model, F.col("text")).alias("score"))
-    scored = write_and_read(score.select("row", "doc_id", "key", "language", "held_out", "score.*"), os.path.join(run_dir(spark, "perplexity"), "scored"))
+    scored = write_and_read(score.select("row", "doc_id", "key", "language", "held_out", "score.*"), f"{folder}/scored")
     bits = (F.col("cost") - F.coalesce("saved", F.lit(0.0))) / F.col("chars")
-    scored = scored.drop("words", "spelled", "times").join(savings(scored, model), "row", "left").withColumn("bits", bits)
+    scored = scored.drop("words", "asked").join(savings(scored, model), "row", "left").withColumn("bits", bits)
     scored = cut(scored.select("doc_id", "key", "language", "held_out", "bits", "chars", (F.col("bits") - SHORT_TEXT_BITS / F.sqrt("chars")).alias("surprise")))
+    remove_folder(spark, folder)
     judged = with_limits(scored, only_trusted(scored.where("held_out"), trusted))
     return judged.withColumn("kept", F.coalesce(F.col("surprise") <= F.col("most"), F.lit(True)))
 
