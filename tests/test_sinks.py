@@ -38,3 +38,13 @@ def test_versioned_replacement_switches_view(spark, scratch):
     publish_version(spark.range(2).withColumn("v", F.lit("new")), scratch, "versioned_table")
     rows = spark.table("versioned_table").collect()
     assert len(rows) == 2 and {r.v for r in rows} == {"new"}
+
+
+def test_a_tick_has_one_file_of_a_fixed_name_whatever_its_rooms_are_called(spark, scratch):
+    tick = ("2024-01-01T08-00-00", "2024-01-01T08:00:00")
+    rows = [(*tick, room, 70.5) for room in ("a,b", 'say "a"', "ōkubo", None, "a,b")] + [(*tick, "kitchen", None)]
+    for _ in range(2):
+        export_minute_snapshots(spark.createDataFrame(rows, DDL), scratch)
+    folder = os.path.join(scratch, f"tick={tick[0]}")
+    assert [name for name in os.listdir(folder) if not name.startswith(".")] == ["snapshot.csv"]
+    assert sorted(map(str, read_minute_snapshots(spark, scratch).collect())) == sorted(map(str, spark.createDataFrame(rows, DDL).collect()))

@@ -20,13 +20,13 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm.components import cut
 from wardwatch.session import run_dir
+from wardwatch.sinks.files import open_folder
 from wardwatch.sinks.tables import write_and_read
 from wardwatch.sources.tables import read_table
 
@@ -79,13 +79,6 @@ def write_archives(pages: DataFrame, folder: str) -> None:
                               .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI as Spark writes it, and the path there."""
-    if uri.startswith("file:"):
-        uri = uri.removeprefix("file:").replace("//", "", 1) if uri.startswith("file://") else uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def inflated(stream) -> Iterator[bytes]:
     """The content of a gzip stream of one or more members, in chunks."""
     member = zlib.decompressobj(31)
