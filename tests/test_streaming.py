@@ -54,6 +54,19 @@ def test_stream_merge_equals_batch_and_restarts_cleanly(spark, scratch):
         "2024-01-01 00:01:00", "2024-01-01 00:02:00", "2024-01-01 00:03:00"]
 
 
+def test_repeats_in_later_batches_multiply_without_join_state(spark, scratch):
+    landing, (out, rej, ck) = os.path.join(scratch, "landing"), (os.path.join(scratch, d) for d in ("readings", "rejects", "ck"))
+    first, again = reading_records(0, 1), reading_records(10, 1)
+    for name, rows in {"a": first[:3] + again[:1] + reading_records(20, 9), "b": first[3:] + again[1:2], "c": again[2:], "d": reading_records(30, 5)}.items():
+        land(spark, landing, name, rows)
+        start_sensor_merge(stream_of(spark, landing), out, rej, ck)
+    batch = stored_form(align.merge_feeds(spark.read.option("recursiveFileLookup", "true").parquet(landing))).drop("reject_reason")
+    got = read_merged(spark, out)
+    assert got.count() == 18 and got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+    # The executors hold no state between micro-batches.
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_late_reading_joins_without_watermark_and_drops_with_one(spark, scratch):
     landing = os.path.join(scratch, "landing")
     late = reading_records(20, 2)

@@ -43,6 +43,27 @@ def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
     return runs.withColumn("_repeat", F.explode(F.sequence(F.lit(1), left))).select(*df.columns)
 
 
+def join_copies(keyed: Sequence[DataFrame], feeds: Sequence[FeedSpec] = FEEDS, how: str = "inner", earlier: Column | None = None) -> DataFrame:
+    """Keyed feeds joined in full, equal copies of a record counted and joined as one row.
+
+    With ``earlier``, which marks the records that were joined before, only
+    the combinations that hold another record as well are returned.
+    """
+    counted, copies, before = [], F.lit(1), F.lit(1)
+    for feed, spec in zip(keyed, feeds):
+        counts = [F.count("*").alias(f"_{spec.topic}")]
+        copies = copies * F.coalesce(f"_{spec.topic}", F.lit(1))
+        if earlier is not None:
+            counts.append(F.count_if(earlier).alias(f"_{spec.topic}_before"))
+            before = before * F.col(f"_{spec.topic}_before")
+        counted.append(feed.repartition(*JOIN_KEYS).groupBy(*JOIN_KEYS, *spec.measures).agg(*counts))
+    joined = join_feeds(counted, JOIN_KEYS, how)
+    if earlier is not None:
+        copies = copies - before
+        joined = joined.where(copies > 0)
+    return repeat_rows(joined, copies).select(*JOIN_KEYS, *MEASURES)
+
+
 def merge_feeds(messages: DataFrame, how: str = "inner", feeds: Sequence[FeedSpec] = FEEDS) -> DataFrame:
     """The feeds side by side per (timestamp text, room_id): ``how`` is inner or full.
 
@@ -56,9 +77,7 @@ def merge_feeds(messages: DataFrame, how: str = "inner", feeds: Sequence[FeedSpe
     keyed = keyed_feeds(messages, feeds)
     if messages.isStreaming:
         return join_feeds(keyed, JOIN_KEYS).select(*JOIN_KEYS, *MEASURES)
-    counted = [feed.repartition(*JOIN_KEYS).groupBy(*JOIN_KEYS, *spec.measures).agg(F.count("*").alias(f"_{spec.topic}")) for feed, spec in zip(keyed, feeds)]
-    copies = reduce(lambda a, b: a * b, [F.coalesce(f"_{spec.topic}", F.lit(1)) for spec in feeds])
-    return repeat_rows(join_feeds(counted, JOIN_KEYS, how), copies).select(*JOIN_KEYS, *MEASURES)
+    return join_copies(keyed, feeds, how)
 
 
 def first_arrival_per_key(feed: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -1,12 +1,13 @@
 """The continuous sensor merge: four topics in, merged readings out.
 
 Records are decoded per topic, inner-joined on the exact (reading-time text,
-room id) key as a stream-stream join, converted to storage types and appended
-to the readings table each micro-batch; unstorable rows go to rejects.
+room id) key, converted to storage types and appended to the readings table
+each micro-batch; unstorable rows go to rejects.
 
-Without a watermark the join keeps every row in its state, so a message
-arriving days late still joins, and the result equals the batch merge over
-the same records.  With a watermark (:func:`start_watermarked_merge`), the
+Without a watermark every decoded record is kept, so a message arriving days
+late still joins, and the result equals the batch merge over the same records.
+They are kept as tables: the state of a stream-stream join would hold them all
+in the executors, row by row.  With a watermark (:func:`start_watermarked_merge`), the
 reading time is parsed before the join, state older than the watermark is
 evicted and rows later than it are dropped.  The watermark moves between
 micro-batches, so an archive is admitted in order of arrival, a stretch of
@@ -18,10 +19,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wardwatch.functions.times import parse_wire_time
 from wardwatch.operators import align
@@ -30,7 +34,7 @@ from wardwatch.schemas import FEEDS, JOIN_KEYS, MEASURES, READING_COLUMNS, READI
 from wardwatch.session import make_folder, path_exists, run_dir
 from wardwatch.sinks.tables import write_table
 from wardwatch.sources.topics import archive_stream
-from wardwatch.streaming.runner import BATCH_COLUMN, fan_out, read_batch_table, run_until_caught_up
+from wardwatch.streaming.runner import BATCH_COLUMN, fan_out, read_batch_table, run_until_caught_up, write_batch_output
 
 
 #: Archive files admitted per micro-batch, so a first run doesn't take all at once.
@@ -53,10 +57,41 @@ def _outputs(readings_root: str, rejects_root: str):
     }
 
 
+def join_arrivals(feeds_root: str, process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function joining new records with each other and with all earlier ones.
+
+    The decoded feeds are kept as tables in ``feeds_root``.  Of the earlier
+    records, only those with a key of the micro-batch take part, and only files
+    that reach into its span of reading times are read.  ``process`` gets the
+    merged readings that hold a new record.
+    """
+    def join(batch: DataFrame, batch_id: int) -> None:
+        spark, feeds = batch.sparkSession, []
+        for spec, feed in zip(FEEDS, align.keyed_feeds(batch)):
+            root = os.path.join(feeds_root, spec.topic)
+            write_batch_output(feed, root, batch_id)
+            stored = spark.read.schema(StructType([*feed.schema, StructField(BATCH_COLUMN, LongType())])).parquet(root)
+            feeds.append(stored.where(F.col(BATCH_COLUMN) <= batch_id))
+        arrived = reduce(DataFrame.union, [feed.where(F.col(BATCH_COLUMN) == batch_id).select(*JOIN_KEYS) for feed in feeds])
+        keys = arrived.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch_id:
+                first, last = keys.agg(F.min("timestamp"), F.max("timestamp")).first()
+                feeds = [feed.where(F.col("timestamp").between(F.lit(first), F.lit(last))).join(keys, list(JOIN_KEYS), "left_semi") for feed in feeds]
+            process(stored_form(align.join_copies(feeds, earlier=F.col(BATCH_COLUMN) < batch_id)), batch_id)
+        finally:
+            keys.unpersist()
+    return join
+
+
 def start_sensor_merge(records: DataFrame, readings_root: str, rejects_root: str, checkpoint: str, **run) -> StreamingQuery:
-    """Run the merge over a stream of topic records (archive or broker)."""
-    merged = align.merge_feeds(records, how="inner")
-    return run_until_caught_up(stored_form(merged), fan_out(_outputs(readings_root, rejects_root)), checkpoint, **run)
+    """Run the merge over a stream of topic records (archive or broker).
+
+    The decoded feeds, with which later records are joined, are kept beside
+    the checkpoint.
+    """
+    outputs = fan_out(_outputs(readings_root, rejects_root))
+    return run_until_caught_up(records, join_arrivals(f"{checkpoint.rstrip('/')}-feeds", outputs), checkpoint, **run)
 
 
 def sensor_merge_stream(spark: SparkSession, data_dir: str, state: str | None = None, table: str | None = None) -> DataFrame:
