@@ -50,6 +50,13 @@ def test_a_rate_limited_stream_skips_the_backlog_and_keeps_its_start(spark, scra
     assert admitted("2024-12-31 00:00:00") == list(range(100, 111))
 
 
+def test_capped_files_are_dealt_to_streams_evenly(spark, scratch):
+    rows = [(i, "luxmeter", 4, i, None, b"{}", datetime(2024, 12, 30)) for i in range(3 * 2 * ingest.LANES)]
+    ingest.deal_out(scratch, 3)(spark.createDataFrame(rows, RECORD_DDL), 0)
+    dealt = Counter(folder.split("lane=")[1].split("/")[0] for folder, _, names in os.walk(scratch) for name in names if name.endswith(".parquet"))
+    assert len(dealt) == ingest.LANES and set(dealt.values()) == {2}
+
+
 def test_tables_without_rows_give_no_records(spark, scratch):
     tables = {"push_payloads": "payload_id bigint, feed string, received_at timestamp_ntz, body string",
               "light_responses": "response_id bigint, polled_at timestamp_ntz, room_id string, measurements array<struct<timestamp:string,light_level:double>>, error string",
