@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from wardwatch.functions.values import fahrenheit_to_celsius, occupancy_label
+from wardwatch.operators import model as model_operators
 from wardwatch.operators.model import class_metrics, fit_forest, predict, predict_readings, with_split
 from wardwatch.plans import occupancy
 
@@ -92,3 +93,11 @@ def test_empty_readings_give_an_empty_report(spark):
     out = report_rows(empty, wards, model)
     assert out.count() == 0
     assert out.columns == ["source_room_id", "predictions", "timestamp", "room_id", "humidity", "humidity_ratio", "co2", "light_level", "temperature"]
+
+
+def test_training_partitions_keep_their_size_as_rows_and_trees_grow(spark, monkeypatch):
+    monkeypatch.setattr(model_operators, "PARTITION_BYTES", 14_000)
+    parts = lambda rows, trees: model_operators.spread(spark.range(rows), trees).rdd.getNumPartitions()
+    cores = spark.sparkContext.defaultParallelism
+    assert parts(5, 100) == cores
+    assert parts(1000 * cores, 100) == 100 * cores and parts(1000 * cores, 10) < 50 * cores

@@ -36,6 +36,10 @@ FOREST_PARAMS = {
     "seed": 42,
 }
 
+# A training row is held in memory with its number of draws and its node in
+# every tree, so a partition's size depends on the number of trees.
+PARTITION_BYTES, ROW_BYTES, TREE_BYTES = 500_000_000, 300, 11
+
 
 def complete_rows(df: DataFrame, features: Sequence[str] = FEATURES, label: str | None = LABEL) -> DataFrame:
     """Rows with no null feature (and no null label when ``label`` is given)."""
@@ -69,15 +73,21 @@ def forest_pipeline(features: Sequence[str] = FEATURES, label_col: str = "label"
     return Pipeline(stages=[assembler, forest])
 
 
+def spread(data: DataFrame, trees: int) -> DataFrame:
+    """``data`` in enough partitions to train ``trees`` trees on all cores and within ``PARTITION_BYTES`` each.
+
+    Not in more: every partition sends statistics of all tree nodes.
+    """
+    rows = PARTITION_BYTES // (ROW_BYTES + TREE_BYTES * trees)
+    wanted = max(data.sparkSession.sparkContext.defaultParallelism, -(-data.count() // rows))
+    return data.repartition(wanted) if data.rdd.getNumPartitions() < wanted else data
+
+
 def fit_forest(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, **params) -> PipelineModel:
     """Fit the occupancy forest; the training input is persisted while fitting."""
     checkpoint_root(train.sparkSession)
     data = train.select(*[F.col(c).cast("double") for c in features], F.col(label).cast("double").alias("label"))
-    # Tree statistics are aggregated per partition; a small input read from
-    # one file would otherwise train on one core.
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
+    data = spread(data, params.get("numTrees", FOREST_PARAMS["numTrees"]))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return forest_pipeline(features, **params).fit(data)
