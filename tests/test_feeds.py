@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from wardwatch.operators import align
 from wardwatch.operators.decode import decode_records, stored_form
 from wardwatch.operators.fanout import feed_records
 from wardwatch.operators.validation import classify_records
-from wardwatch.plans.feeds import latest_ward_readings_celsius
+from wardwatch.plans.feeds import feed_message_duplicates, latest_ward_readings_celsius
 
 RECORD_DDL = "record_id bigint, topic string, msg_value binary, broker_ts timestamp_ntz"
 
@@ -161,3 +162,14 @@ def test_join_feeds_types(spark, how, expected):
     out = align.join_feeds([x, y], ["k"], how)
     assert {r.k for r in out.collect()} == expected
     assert align.join_feeds([x], ["k"], how) is x
+
+
+def test_repeats_are_counted_in_parts_of_bounded_size(spark, scratch):
+    rows = [(1, "luxmeter", b"a", b"x"), (2, "luxmeter", b"a", b"x"), (3, "luxmeter", None, b"x"), (4, "luxmeter", None, b"x"),
+            (5, "luxmeter", b"A", b"x"), (6, "luxmeter", b"a", None), (7, "smartthermo", b"a", b"x")]
+    spark.createDataFrame(rows, "record_id bigint, topic string, msg_key binary, msg_value binary").coalesce(1).write.parquet(os.path.join(scratch, "feed_messages.parquet"))
+    out = feed_message_duplicates(spark, scratch)
+    assert sorted(map(tuple, out.collect())) == [("luxmeter", 6, 4, 2), ("smartthermo", 1, 1, 0)]
+    # Files of any size are dealt out before a task holds their distinct messages.
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RebalancePartitions") < plan.index("Relation")

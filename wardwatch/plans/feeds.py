@@ -149,9 +149,12 @@ def feed_message_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: records, distinct (key, value) byte pairs, and resent copies.
 
     Two aggregations with map-side combining, so a much-resent message never
-    gathers its copies in one task.
+    gathers its copies in one task.  Combining holds a task's distinct pairs in
+    memory, so the records are first dealt out in parts of bounded size,
+    however large the archive's files are.
     """
-    pairs = messages(spark, data_dir).groupBy("topic", "msg_key", "msg_value").agg(F.count(F.lit(1)).alias("n"))
+    dealt = messages(spark, data_dir).select("record_id", "topic", "msg_key", "msg_value").hint("rebalance", "record_id")
+    pairs = dealt.groupBy("topic", "msg_key", "msg_value").agg(F.count(F.lit(1)).alias("n"))
     per_topic = pairs.groupBy("topic").agg(F.sum("n").cast("bigint").alias("messages"), F.count(F.lit(1)).alias("distinct_messages"))
     return per_topic.withColumn("resent", F.col("messages") - F.col("distinct_messages"))
 
