@@ -83,6 +83,20 @@ def test_late_reading_joins_without_watermark_and_drops_with_one(spark, scratch)
     assert kept == {"2024-01-01 00:50:00", "2024-01-01 00:55:00"}
 
 
+def test_a_watermarked_merge_keeps_only_what_can_still_join(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "readings", "ck"))
+    first, again = reading_records(0, 50), reading_records(10, 50)
+    for name, rows in {"a": reading_records(20, 10) + first[:3], "b": first[3:] + again[:1], "c": reading_records(30, 30), "d": reading_records(40, 55)}.items():
+        land(spark, landing, name, rows)
+        start_watermarked_merge(stream_of(spark, landing), out, ck)
+    # The second half of minute 50 joins the kept first half; minute 30 comes too late.
+    assert sorted(r.timestamp[14:16] for r in spark.read.parquet(out).collect()) == ["10", "50", "50", "55"]
+    kept = spark.read.parquet(f"{ck}-kept/ingest_batch=3")
+    assert sorted(r.timestamp[14:16] for r in kept.collect()) == ["50"] * 5 + ["55"] * 4
+    # The executors hold no state between micro-batches.
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_an_archive_is_admitted_by_arrival_so_that_late_readings_drop(spark, scratch):
     def arrived(start_id, minute, delay):
         at = datetime(2024, 1, 1, 0, minute) + delay

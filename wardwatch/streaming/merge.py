@@ -8,8 +8,8 @@ Without a watermark every decoded record is kept, so a message arriving days
 late still joins, and the result equals the batch merge over the same records.
 They are kept as tables: the state of a stream-stream join would hold them all
 in the executors, row by row.  With a watermark (:func:`start_watermarked_merge`), the
-reading time is parsed before the join, state older than the watermark is
-evicted and rows later than it are dropped.  The watermark moves between
+reading time is parsed before the join, records that the watermark has passed
+are no longer kept and those that arrive after it are dropped.  The watermark moves between
 micro-batches, so an archive is admitted in order of arrival, a stretch of
 time in each (:func:`admit_by_arrival`).
 """
@@ -29,7 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wardwatch.functions.times import parse_wire_time
 from wardwatch.operators import align
-from wardwatch.operators.decode import decode_feed, stored_form
+from wardwatch.operators.decode import stored_form
 from wardwatch.schemas import FEEDS, JOIN_KEYS, MEASURES, READING_COLUMNS, READINGS_DDL
 from wardwatch.session import make_folder, path_exists, run_dir
 from wardwatch.sinks.tables import write_table
@@ -111,25 +111,58 @@ def sensor_merge_stream(spark: SparkSession, data_dir: str, state: str | None =
     return spark.table(table).select(*READING_COLUMNS)
 
 
-def watermarked_feeds(records: DataFrame, delay: str) -> list[DataFrame]:
-    """Each feed keyed by its reading time, parsed first and watermarked."""
-    out = []
-    for spec in FEEDS:
-        df = decode_feed(records, spec)
-        df = df.withColumn("event_time", parse_wire_time("timestamp").cast("timestamp")).where(F.col("event_time").isNotNull() & F.col("room_id").isNotNull())
-        out.append(df.withWatermark("event_time", delay).select("event_time", *JOIN_KEYS, *spec.measures))
-    return out
+def timed_records(records: DataFrame) -> DataFrame:
+    """The records of all feeds with their reading time in ``event_time``; ``topic`` names the feed."""
+    feeds = [feed.withColumn("topic", F.lit(spec.topic)) for spec, feed in zip(FEEDS, align.keyed_feeds(records))]
+    rows = reduce(lambda above, feed: above.unionByName(feed, allowMissingColumns=True), feeds)
+    return rows.withColumn("event_time", F.unix_seconds(parse_wire_time("timestamp").cast("timestamp"))).where(F.col("event_time").isNotNull())
+
+
+def watermark(rows: DataFrame, delay: str) -> int | None:
+    """The time ``delay`` before the newest reading of the feed that is furthest behind; none until every feed has one."""
+    newest = rows.groupBy("topic").agg(F.timestamp_seconds(F.max("event_time")).alias("newest"))
+    return newest.agg(F.when(F.count("*") == len(FEEDS), F.unix_seconds(F.min("newest") - F.expr(f"INTERVAL '{delay}'")))).first()[0]
+
+
+def join_within_watermark(kept_root: str, delay: str, process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function joining new records with each other and with earlier ones that aren't late yet.
+
+    Records at or before the watermark are dropped.  What a micro-batch leaves
+    after its watermark is kept in a folder of its own in ``kept_root``, the
+    only one that the next micro-batch reads.  ``process`` gets the merged
+    readings that hold a new record.
+    """
+    def join(batch: DataFrame, batch_id: int) -> None:
+        spark, arrived = batch.sparkSession, timed_records(batch)
+        before = os.path.join(kept_root, f"{BATCH_COLUMN}={batch_id - 1}")
+        if not batch_id:
+            make_folder(spark, before)
+        kept = spark.read.schema(arrived.schema).parquet(before)
+        passed = watermark(kept, delay)
+        if passed is not None:
+            arrived = arrived.where(F.col("event_time") > passed)
+        rows = arrived.withColumn("earlier", F.lit(False)).union(kept.withColumn("earlier", F.lit(True))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            feeds = [rows.where(F.col("topic") == spec.topic) for spec in FEEDS]
+            process(stored_form(align.join_copies(feeds, earlier=F.col("earlier"))), batch_id)
+            passed = watermark(rows, delay)
+            # The newest reading of each feed stays, so the watermark follows from what is kept.
+            write_batch_output(rows.drop("earlier").where(F.lit(True) if passed is None else F.col("event_time") >= passed), kept_root, batch_id)
+        finally:
+            rows.unpersist()
+    return join
 
 
 def start_watermarked_merge(records: DataFrame, out_path: str, checkpoint: str, delay: str = "15 minutes", **run) -> StreamingQuery:
-    """Stream-stream merge with an event-time watermark bounding the join state.
+    """Merge over a stream of topic records with an event-time watermark, which bounds what is kept for later joins.
 
     The reading time is part of the join key, so once the watermark passes a
-    minute, its buffered rows are evicted; later rows are dropped as late.
+    minute, its records are no longer kept; later ones are dropped.  They lie
+    beside the checkpoint.
     """
-    merged = align.join_feeds(watermarked_feeds(records, delay), ["event_time", *JOIN_KEYS])
-    rows = stored_form(merged.select(*JOIN_KEYS, *MEASURES))
-    return run_until_caught_up(rows.where(F.col("reject_reason").isNull()).select(*READING_COLUMNS), None, checkpoint, sink_path=out_path, **run)
+    def store(merged: DataFrame, batch_id: int) -> None:
+        write_batch_output(merged.where(F.col("reject_reason").isNull()).select(*READING_COLUMNS), out_path, batch_id)
+    return run_until_caught_up(records, join_within_watermark(f"{checkpoint.rstrip('/')}-kept", delay, store), checkpoint, **run)
 
 
 def admit_by_arrival(arrivals: str, stretch: str, admit: Callable[[], object]) -> Callable[[DataFrame, int], None]:
@@ -159,7 +192,7 @@ def watermarked_feed_join(spark: SparkSession, data_dir: str, state: str | None
 
     A reading is late if its time lies more than ``delay`` before the newest
     reading of the earlier stretches, so shorter stretches are stricter and
-    hold less state, but take more micro-batches.  Called again with the same
+    join fewer records at once, but take more micro-batches.  Called again with the same
     ``state`` folder, it reads only what landed since.
     """
     root = state or run_dir(spark, "watermarked_feed_join")
