@@ -55,7 +55,7 @@ def words_with_history(text):
         yield tuple(int(classes[ord(c)]) for c in before), found[0], found.start()
 
 
-@pytest.mark.parametrize("frequent, bits", [(1_000_000, 1 << 20), (300, 1 << 20), (1, 64)])
+@pytest.mark.parametrize("frequent, bits", [(1_000_000, 1 << 20), (300, 1 << 20), (20, 1 << 20), (1, 64)])
 def test_texts_cost_what_the_formula_says(spark, monkeypatch, frequent, bits):
     """The same costs, whichever words are broadcast and however full the filter of the others is."""
     monkeypatch.setattr(perplexity, "FREQUENT", frequent)
@@ -84,6 +84,15 @@ def test_texts_cost_what_the_formula_says(spark, monkeypatch, frequent, bits):
     assert got[len(texts) - 1] > 1
 
 
+@pytest.mark.parametrize("most, broadcast", [(9, 0), (10, 10), (110, 10), (111, 111)])
+def test_the_most_frequent_words_are_broadcast_up_to_the_limit(spark, tmp_path, monkeypatch, most, broadcast):
+    monkeypatch.setattr(perplexity, "FREQUENT", most)
+    # 10 words twice and 101 once; all but the first stand after a digit and a blank.
+    text = "0 " + "".join(f"w{i:03d} " * (2 if i < 10 else 1) for i in range(110))
+    model = perplexity.train(spark.createDataFrame([(text,)], "text string"), str(tmp_path))
+    assert len(model.frequent[0]) == broadcast and model.rare.count() == 111 - broadcast
+
+
 def test_noise_goes_and_prose_stays(spark, monkeypatch):
     monkeypatch.setattr(perplexity, "BROADCAST_IDS", 0)
     good, fresh = prose(80, 2), prose(20, 3)

@@ -17,8 +17,8 @@ since a model finds the texts it was trained on too easy.
 The vocabulary grows with the trusted text, so it is sharded by word and joined
 with the documents' words.  Two parts of the model have a fixed bound and are
 broadcast: the n-grams and histories of characters (at most ``LETTERS ** ORDER``, 21 MB) and
-the words that make up at least one in ``FREQUENT`` of all (16 MB).  They
-settle most words where the text is read.  A filter of the other words keeps
+the ``FREQUENT`` most frequent words (32 MB).  They settle most words where the
+text is read, so that little is left to store and shuffle.  A filter of the other words keeps
 those that no trusted text has out of the join; when it fills up, more words
 take part in the join, with the same result.
 """
@@ -44,8 +44,8 @@ ORDER = 4
 LETTERS = 48
 #: Bytes of text after which a task hands on its 32-bit counts.
 COUNTED = 1 << 31
-#: Words that are at least one in so many are broadcast, so there are at most that many.
-FREQUENT = 1_000_000
+#: So many of the most frequent words are broadcast at most.
+FREQUENT = 2_000_000
 #: Bits of the filter of all other words.
 FILTER_BITS = 1 << 27
 #: Ids and texts up to this number are broadcast; more are joined by a shuffle.
@@ -220,6 +220,17 @@ def probabilities(counts: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         below = grams.select(gram.alias("suffix"), F.col("p").alias("lower"))
 
 
+def least_frequent(counts: DataFrame, total: int) -> int:
+    """The smallest ``n`` that at most ``FREQUENT`` rows of ``counts`` reach; ``total`` is the sum of all."""
+    least = total // FREQUENT + 1  # more rows than FREQUENT would exceed the total
+    rows = dict(counts.groupBy(F.least("n", F.lit(least)).alias("n")).agg(F.count("*")).collect())
+    reached = rows.get(least, 0)
+    while least > 1 and reached + rows.get(least - 1, 0) <= FREQUENT:
+        least -= 1
+        reached += rows.get(least, 0)
+    return least
+
+
 def _arrays(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Both columns of a table of bounded size."""
     rows = values.toArrow()
@@ -264,15 +275,16 @@ def train(texts: DataFrame, folder: str) -> Model:
     weights[history] = weight
     total = histories.agg(F.sum("total")).first()[0] or 0
     p = (F.col("n") - F.col("taken")) / F.col("total")
-    known = counts.join(F.broadcast(histories), "history").select("word", p.alias("p"), (F.col("n") * FREQUENT >= total).alias("frequent"))
-    frequent = _arrays(known.where("frequent").select("word", "p").orderBy("word"))
+    known = counts.join(F.broadcast(histories), "history").select("word", p.alias("p"), (F.col("n") >= least_frequent(counts, total)).alias("frequent"))
+    frequent, p = _arrays(known.where("frequent").select("word", "p"))
+    order = np.argsort(frequent)
     rare = known.where("NOT frequent").select("word", "p")
     place = F.pmod("word", F.lit(FILTER_BITS))
     bit = F.expr(f"shiftleft(1L, CAST(pmod(word, {FILTER_BITS}) % 64 AS INT))")
     at, bits = _arrays(rare.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("bits")))
     rare_filter = np.zeros(FILTER_BITS // 64, np.int64)
     rare_filter[at] = bits
-    return Model(train_characters(texts), weights, frequent, rare, rare_filter)
+    return Model(train_characters(texts), weights, (frequent[order], p[order]), rare, rare_filter)
 
 
 def score_column(spark: SparkSession, model: Model, text: Column) -> Column:
